@@ -7,16 +7,16 @@ Two readers share one closed list of free-form patterns, each optionally followe
     M/d/yyyy  M-d-yyyy  M.d.yyyy  M/d/yy  M-d-yy  M.d.yy
     MMM d yyyy  MMM d, yyyy  MMMM d, yyyy  d MMM yyyy  d-MMM-yyyy
 
-* :func:`resolve_date` (the cleaner's reader) first tries the two-digit shapes
+* :func:`with_resolved_date` (the cleaner's reader) first tries the two-digit shapes
   ``NN-NN-NN``, ``NN/NN/NN`` and ``NN.NN.NN``, then the month-first and then the
   day-first reading of the free-form pattern, and prefers the first candidate inside a
   window (2025-01-01 .. 2026-12-31 23:59:59 by default), else the first that parses.
-* :func:`resolve_date_dayfirst` (the loader's reader) tries day-first before
+* ``with_resolved_date(..., dayfirst=True)`` (the loader's reader) tries day-first before
   month-first, treats text starting with a four-digit year as year-month-day and has no
   window.
 
 Everything is built from a few regular-expression tests and ``split`` calls per row,
-so the whole resolution stays inside whole-stage code generation. Two-digit years 69-99
+staged in small projections so the resolution stays inside whole-stage code generation. Two-digit years 69-99
 are 19yy, the rest 20yy.
 """
 
@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.functions.text import col_of, strip
@@ -52,158 +52,149 @@ def _two_digit_year(yy: Column) -> Column:
     return F.when(yy >= 69, yy + 1900).otherwise(yy + 2000)
 
 
-def _stamp(y: Column, m: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
-    """A timestamp from parts, null unless it is a real calendar date and clock time."""
-    ok = (y >= 1) & (h <= 23) & (mi <= 59) & (s <= 59)
-    return F.when(ok, F.try_make_timestamp_ntz(y, m, d, h, mi, s))
-
-
-class _Parts:
-    """Parts of a trimmed date text, extracted once and shared by all candidates."""
-
-    def __init__(self, t: Column):
-        self.t = t
-        self.numeric = t.rlike(_NUMERIC)
-        self.compact = t.rlike(_COMPACT)
-        self.named_mf = t.rlike(_NAMED_MONTH_FIRST)
-        self.named_df = t.rlike(_NAMED_DAY_FIRST)
-
-        p = F.split(t, r"[-/.: ]")
-        self.p = [F.get(p, i) for i in range(6)]
-        self.nparts = F.size(p)
-        self.lens = [F.length(self.p[i]) for i in range(3)]
-        zero = F.lit(0)
-        # time of day for the numeric shapes: parts 3..5
-        self.h = F.coalesce(_int(self.p[3]), zero)
-        self.mi = F.coalesce(_int(self.p[4]), zero)
-        self.s = F.coalesce(_int(self.p[5]), zero)
-        self.has_time = self.nparts >= 5
-        self.has_seconds = self.nparts == 6
-
-        # yyyyMMdd[ H:m[:s]]
-        ct = F.split(t, r"[ :]")
-        self.c_y = _int(F.substring(t, 1, 4))
-        self.c_m = _int(F.substring(t, 5, 2))
-        self.c_d = _int(F.substring(t, 7, 2))
-        self.c_h = F.coalesce(_int(F.get(ct, 1)), zero)
-        self.c_mi = F.coalesce(_int(F.get(ct, 2)), zero)
-        self.c_s = F.coalesce(_int(F.get(ct, 3)), zero)
-
-        # MMM d yyyy | MMM d, yyyy | MMMM d, yyyy [H:m[:s]]
-        nf = F.split(t, r"[ ,:]+")
-        name = F.lower(F.get(nf, 0))
-        abbr = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), name)
-        full = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), name)
-        comma = F.instr(t, ",") > 0
-        self.nf_m = F.when((abbr > 0) & ~comma, abbr).when(
-            comma & (abbr > 0), abbr).when(comma & (full > 0), full).cast("int")
-        self.nf_d = _int(F.get(nf, 1))
-        self.nf_y = _int(F.get(nf, 2))
-        self.nf_h = F.coalesce(_int(F.get(nf, 3)), zero)
-        self.nf_mi = F.coalesce(_int(F.get(nf, 4)), zero)
-        self.nf_s = F.coalesce(_int(F.get(nf, 5)), zero)
-
-        # d MMM yyyy | d-MMM-yyyy [H:m[:s]]
-        nd = F.split(t, r"[ :-]")
-        nd_name = F.lower(F.get(nd, 1))
-        nd_abbr = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), nd_name)
-        self.nd_m = F.when(nd_abbr > 0, nd_abbr).cast("int")
-        self.nd_d = _int(F.get(nd, 0))
-        self.nd_y = _int(F.get(nd, 2))
-        self.nd_h = F.coalesce(_int(F.get(nd, 3)), zero)
-        self.nd_mi = F.coalesce(_int(F.get(nd, 4)), zero)
-        self.nd_s = F.coalesce(_int(F.get(nd, 5)), zero)
-
-    # -- numeric free-form readings ------------------------------------------------
-    def _num(self, i: int) -> Column:
-        return _int(self.p[i])
-
-    def year_first(self) -> Column:
-        return self.numeric & (self.lens[0] == 4) & (self.lens[2] <= 2)
-
-    def year_last4(self) -> Column:
-        return self.numeric & (self.lens[0] <= 2) & (self.lens[2] == 4)
-
-    def year_last2(self) -> Column:
-        return self.numeric & (self.lens[0] <= 2) & (self.lens[2] == 2)
-
-    def free_form(self, day_first: bool, year_first_fixed: bool) -> Column:
-        """The month-first (or day-first) reading of the free-form pattern the text has."""
-        a, b, c = self._num(0), self._num(1), self._num(2)
-        h, mi, s = self.h, self.mi, self.s
-        yf_m, yf_d = (b, c) if (not day_first or year_first_fixed) else (c, b)
-        yl_m, yl_d = (b, a) if day_first else (a, b)
-        cy_m, cy_d = ((self.c_m, self.c_d) if (not day_first or year_first_fixed)
-                      else (self.c_d, self.c_m))
-        return (
-            F.when(self.year_first(), _stamp(a, yf_m, yf_d, h, mi, s))
-            .when(self.year_last4(), _stamp(c, yl_m, yl_d, h, mi, s))
-            .when(self.year_last2(), _stamp(_two_digit_year(c), yl_m, yl_d, h, mi, s))
-            .when(self.compact, _stamp(self.c_y, cy_m, cy_d, self.c_h, self.c_mi, self.c_s))
-            .when(self.named_mf, _stamp(self.nf_y, self.nf_m, self.nf_d,
-                                        self.nf_h, self.nf_mi, self.nf_s))
-            .when(self.named_df, _stamp(self.nd_y, self.nd_m, self.nd_d,
-                                        self.nd_h, self.nd_mi, self.nd_s))
-        )
-
-    # -- two-digit shapes (cleaner only) -------------------------------------------
-    def shape_candidates(self) -> list[Column]:
-        t = self.t
-        two = self.numeric & (self.lens[0] == 2) & (self.lens[1] == 2) & (self.lens[2] == 2)
-        plain = two & ~self.has_time
-        a, b, c = self._num(0), self._num(1), self._num(2)
-        zero = F.lit(0)
-        dash = t.rlike(r"(?U)^[0-9]{2}-[0-9]{2}-[0-9]{2}(\s|$)")
-        slash = t.rlike(r"(?U)^[0-9]{2}/[0-9]{2}/[0-9]{2}(\s|$)")
-        dot = t.rlike(r"(?U)^[0-9]{2}\.[0-9]{2}\.[0-9]{2}(\s|$)")
-        with_clock = two & self.has_time & ~self.has_seconds
-
-        def stamp(y, m, d, cond, h=zero, mi=zero):
-            return F.when(cond, _stamp(_two_digit_year(y), m, d, h, mi, zero))
-
-        return [
-            # NN-NN-NN: yy-MM-dd HH:mm, yy-MM-dd
-            stamp(a, b, c, dash & with_clock, self.h, self.mi),
-            stamp(a, b, c, dash & plain),
-            # NN/NN/NN: yy/MM/dd, MM/dd/yy, dd/MM/yy
-            stamp(a, b, c, slash & plain),
-            stamp(c, a, b, slash & plain),
-            stamp(c, b, a, slash & plain),
-            # NN.NN.NN: yy.MM.dd, dd.MM.yy, MM.dd.yy
-            stamp(a, b, c, dot & plain),
-            stamp(c, b, a, dot & plain),
-            stamp(c, a, b, dot & plain),
-        ]
-
-
-def resolve_timestamp(c: str | Column, window: tuple[dt.datetime, dt.datetime] = DEFAULT_WINDOW) -> Column:
-    """The cleaner's reading of a date text as a timestamp (see the module docstring)."""
-    t = strip(col_of(c))
-    parts = _Parts(t)
-    candidates = parts.shape_candidates() + [
-        parts.free_form(day_first=False, year_first_fixed=False),
-        parts.free_form(day_first=True, year_first_fixed=False),
-    ]
-    lo = F.lit(window[0].strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    hi = F.lit(window[1].strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    in_window = [F.when(x.between(lo, hi), x) for x in candidates]
-    return F.coalesce(*in_window, *candidates)
-
+def _days_in_month(y: Column, m: Column) -> Column:
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    return (F.when(m == 2, F.when(leap, 29).otherwise(28))
+            .when(m.isin(4, 6, 9, 11), 30).otherwise(31))
 
-def resolve_date(c: str | Column, window: tuple[dt.datetime, dt.datetime] = DEFAULT_WINDOW) -> Column:
-    """The cleaner's reading of a date text, as a date."""
-    return resolve_timestamp(c, window).cast("date")
 
-
-def resolve_timestamp_dayfirst(c: str | Column) -> Column:
-    """The loader's reading: day-first, then month-first; year-first text is always y-M-d."""
-    t = strip(col_of(c))
-    parts = _Parts(t)
-    return F.coalesce(
-        parts.free_form(day_first=True, year_first_fixed=True),
-        parts.free_form(day_first=False, year_first_fixed=True),
-    )
-
-
-def resolve_date_dayfirst(c: str | Column) -> Column:
-    return resolve_timestamp_dayfirst(c).cast("date")
+def _stamp(y: Column, m: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
+    """A timestamp from parts, null unless it is a real calendar date and clock time.
+
+    The calendar check is plain arithmetic, so impossible dates never reach the
+    timestamp constructor (whose failure path is slow).
+    """
+    ok = ((y >= 1) & (y <= 9999) & (m >= 1) & (m <= 12) & (d >= 1) & (d <= _days_in_month(y, m))
+          & (h >= 0) & (h <= 23) & (mi >= 0) & (mi <= 59) & (s >= 0) & (s <= 59))
+    return F.when(ok, F.make_timestamp_ntz(y, m, d, h, mi, s))
+
+
+_FAMILY_NUMERIC, _FAMILY_NAMED = 1, 2
+
+
+def _stage_parts(df: DataFrame, t: str, prefix: str) -> DataFrame:
+    """Split a trimmed text into generic date parts, one small projection.
+
+    Numeric forms (``a sep b sep c`` and ``yyyyMMdd``) give ``p1, p2, p3`` with their
+    lengths; named-month forms give year, month and day directly.
+    """
+    tc = F.col(t)
+    numeric = tc.rlike(_NUMERIC)
+    compact = tc.rlike(_COMPACT)
+    named_mf = tc.rlike(_NAMED_MONTH_FIRST)
+    named_df = tc.rlike(_NAMED_DAY_FIRST)
+    p = F.split(tc, r"[-/.: ]")
+    ct = F.split(tc, r"[ :]")
+    nf = F.split(tc, r"[ ,:]+")
+    nd = F.split(tc, r"[ :-]")
+    abbr = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
+    full = F.array(*[F.lit(m) for m in MONTH_NAMES])
+    nf_abbr = F.array_position(abbr, F.lower(F.get(nf, 0)))
+    nf_full = F.array_position(full, F.lower(F.get(nf, 0)))
+    comma = F.instr(tc, ",") > 0
+    nf_month = (F.when(nf_abbr > 0, nf_abbr).when(comma & (nf_full > 0), nf_full)).cast("int")
+    nd_month = F.array_position(abbr, F.lower(F.get(nd, 1)))
+    nd_month = F.when(nd_month > 0, nd_month).cast("int")
+
+    def pick(num, cmp, mf, dfirst):
+        return (F.when(numeric, num).when(compact, cmp).when(named_mf, mf).when(named_df, dfirst))
+
+    zero = F.lit(0)
+    cols = {
+        "fam": F.when(numeric | compact, F.lit(_FAMILY_NUMERIC)).when(named_mf | named_df, F.lit(_FAMILY_NAMED)),
+        "p1": pick(_int(F.get(p, 0)), _int(F.substring(tc, 1, 4)), _int(F.get(nf, 2)), _int(F.get(nd, 2))),
+        "p2": pick(_int(F.get(p, 1)), _int(F.substring(tc, 5, 2)), nf_month, nd_month),
+        "p3": pick(_int(F.get(p, 2)), _int(F.substring(tc, 7, 2)), _int(F.get(nf, 1)), _int(F.get(nd, 0))),
+        "l1": F.when(numeric, F.length(F.get(p, 0))).when(compact | named_mf | named_df, F.lit(4)),
+        "l2": F.when(numeric, F.length(F.get(p, 1))).when(compact, F.lit(2)),
+        "l3": F.when(numeric, F.length(F.get(p, 2))).when(compact, F.lit(2)),
+        "h": F.coalesce(pick(_int(F.get(p, 3)), _int(F.get(ct, 1)), _int(F.get(nf, 3)), _int(F.get(nd, 3))), zero),
+        "mi": F.coalesce(pick(_int(F.get(p, 4)), _int(F.get(ct, 2)), _int(F.get(nf, 4)), _int(F.get(nd, 4))), zero),
+        "s": F.coalesce(pick(_int(F.get(p, 5)), _int(F.get(ct, 3)), _int(F.get(nf, 5)), _int(F.get(nd, 5))), zero),
+        "clock": F.when(numeric, F.size(p)).otherwise(F.lit(0)),
+        "shape": (F.when(tc.rlike(r"(?U)^[0-9]{2}-[0-9]{2}-[0-9]{2}(\s|$)"), F.lit("-"))
+                  .when(tc.rlike(r"(?U)^[0-9]{2}/[0-9]{2}/[0-9]{2}(\s|$)"), F.lit("/"))
+                  .when(tc.rlike(r"(?U)^[0-9]{2}\.[0-9]{2}\.[0-9]{2}(\s|$)"), F.lit("."))),
+    }
+    return df.withColumns({f"{prefix}{k}": v for k, v in cols.items()})
+
+
+def _stage_readings(df: DataFrame, prefix: str, dayfirst: bool) -> DataFrame:
+    """Up to three (year, month, day) readings per text, in preference order.
+
+    Every reading is a permutation of the parts: ``A = (y1, p2, p3)``, its day-first
+    swap ``A' = (y1, p3, p2)``, ``B = (y3, p1, p2)`` (month first) and
+    ``C = (y3, p2, p1)`` (day first), where ``y1``/``y3`` widen two-digit years.
+    """
+    def c(name):
+        return F.col(prefix + name)
+
+    fam, l1, l2, l3 = c("fam"), c("l1"), c("l2"), c("l3")
+    p1, p2, p3 = c("p1"), c("p2"), c("p3")
+    num = fam == _FAMILY_NUMERIC
+    named = fam == _FAMILY_NAMED
+    year_first = num & (l1 == 4) & (l3 <= 2)
+    year_last = num & (l1 <= 2) & ((l3 == 4) | (l3 == 2))
+    y1 = F.when(l1 == 2, _two_digit_year(p1)).otherwise(p1)
+    y3 = F.when(l3 == 2, _two_digit_year(p3)).otherwise(p3)
+    a, a_swap, b, cc = (y1, p2, p3), (y1, p3, p2), (y3, p1, p2), (y3, p2, p1)
+    none = (F.lit(None).cast("int"),) * 3
+
+    if dayfirst:
+        orders = [(year_last, (cc, b, none)), (year_first | named, (a, none, none))]
+    else:
+        two = num & (l1 == 2) & (l2 == 2) & (l3 == 2)
+        shape, clock = c("shape"), c("clock")
+        a_ok = two & (((shape == "-") & ((clock == 3) | (clock == 5)))
+                      | (shape.isin("/", ".") & (clock == 3)))
+        orders = [
+            (a_ok & (shape == "."), (a, cc, b)),
+            (a_ok, (a, b, cc)),
+            (year_last, (b, cc, none)),
+            (year_first, (a, a_swap, none)),
+            (named, (a, none, none)),
+        ]
+    cols = {}
+    for slot in range(3):
+        for part, name in enumerate(("y", "m", "d")):
+            expr = None
+            for cond, readings in orders:
+                v = readings[slot][part]
+                expr = F.when(cond, v) if expr is None else expr.when(cond, v)
+            cols[f"{prefix}{name}{slot}"] = expr
+    return df.withColumns(cols)
+
+
+def with_resolved_date(df: DataFrame, source: str | Column, out: str, dayfirst: bool = False,
+                       window: tuple[dt.datetime, dt.datetime] = DEFAULT_WINDOW,
+                       keep_time: bool = False) -> DataFrame:
+    """Add ``out``: the cleaner's reading (or, with ``dayfirst``, the loader's) of a date text.
+
+    Built as small projections (trim, parts, readings, timestamps, choice) so each part
+    is computed once per row and every stage stays inside generated code. Rows are
+    neither added nor removed.
+    """
+    prefix = f"_{out}_d_"
+    t = f"{prefix}t"
+    staged = df.withColumn(t, strip(col_of(source)))
+    staged = _stage_parts(staged, t, prefix)
+    staged = _stage_readings(staged, prefix, dayfirst)
+
+    def c(name):
+        return F.col(prefix + name)
+
+    names = [f"{prefix}k{i}" for i in range(3)]
+    staged = staged.withColumns({
+        names[i]: _stamp(c(f"y{i}"), c(f"m{i}"), c(f"d{i}"), c("h"), c("mi"), c("s")) for i in range(3)})
+    if dayfirst:
+        chosen = F.coalesce(*[F.col(n) for n in names])
+    else:
+        lo = F.lit(window[0].strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+        hi = F.lit(window[1].strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+        chosen = F.coalesce(*[F.when(F.col(n).between(lo, hi), F.col(n)) for n in names],
+                            *[F.col(n) for n in names])
+    result = chosen if keep_time else chosen.cast("date")
+    # A one-element ``inline`` ends the staged projections: a later filter on the result
+    # cannot be substituted back through the stages into one huge expression.
+    keep = [F.col(x) for x in staged.columns if not x.startswith(prefix)]
+    return staged.select(*keep, F.inline(F.array(F.struct(result.alias(out)))))

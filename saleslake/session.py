@@ -14,6 +14,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -59,3 +60,17 @@ _LOCAL_ROOTS: dict[int, str] = {}
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared root for one run of one job."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df):
+    """Spread a scan over all cores when it yields fewer partitions than the cluster has.
+
+    Small inputs stored as one row group give one scan task; the expensive per-row
+    parsing that follows is then worth one cheap round-robin shuffle. Inputs already
+    split into enough partitions are returned unchanged.
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
