@@ -12,22 +12,27 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from saleslake.functions.text import strip_or_null
 from saleslake.plans.reports import month_of
 
-# HyperLogLog++ relative standard deviation: 0.3% keeps every group well inside a 2% bound
-# with about 100 KB of registers per group.
-DISTINCT_RSD = 0.003
+# HLL sketch size: 2^16 buckets give a relative standard error of about 0.4%, so every
+# group stays well inside a 2% bound; small groups are counted exactly in list mode.
+HLL_LG_K = 16
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_monthly_orders_frame(sales: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(c: str, lg_k: int = HLL_LG_K) -> F.Column:
+    """Estimated distinct count from a mergeable HLL sketch (partial sketches per task)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+
+
+def approx_monthly_orders_frame(sales: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     return (sales.groupBy(month_of("order_date").alias("reporting_month"))
-            .agg(F.approx_count_distinct("order_id", rsd).cast("double").alias("approx_orders"))
+            .agg(approx_distinct("order_id", lg_k).alias("approx_orders"))
             .orderBy("reporting_month"))
 
 
-def approx_customers_frame(clean: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_customers_frame(clean: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     return (clean.filter(F.col("customer_full_name").isNotNull())
             .groupBy("customer_country")
-            .agg(F.approx_count_distinct("customer_full_name", rsd).cast("double").alias("approx_customers")))
+            .agg(approx_distinct("customer_full_name", lg_k).alias("approx_customers")))
 
 
 def order_value_quantiles_frame(sales: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

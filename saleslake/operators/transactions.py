@@ -46,12 +46,14 @@ def restore_spelling(df: DataFrame, column: str = "product_name") -> DataFrame:
             .withColumn(column, F.col("_best")).drop("_key", "_best"))
 
 
-def clean_transactions_frame(txn: DataFrame) -> DataFrame:
+def clean_transactions_frame(txn: DataFrame, restore_names: bool = True) -> DataFrame:
     """Typed rows of the export: trimmed text, day-first timestamps, strict numbers.
 
     Repeated identical lines count once; NA tokens and empty text are null; countries
     are title-cased; product names take their most frequent spelling; money is rounded
     half to even at 2 places and kept only when the whole text is a decimal number.
+    With ``restore_names=False`` product names keep their trimmed spelling (for jobs
+    that count spellings incrementally).
     """
     rows = with_resolved_date(drop_repeated_lines(txn), na_to_null("transaction_timestamp"), "_ts",
                               dayfirst=True, keep_time=True)
@@ -63,7 +65,8 @@ def clean_transactions_frame(txn: DataFrame) -> DataFrame:
         F.col("src_file"), F.col("src_line").cast("long").alias("src_line"),
     )
     cleaned = cleaned.withColumn("customer_country", F.initcap(F.col("customer_country")))
-    cleaned = restore_spelling(cleaned)
+    if restore_names:
+        cleaned = restore_spelling(cleaned)
     return cleaned.select(*TXN_COLUMNS, F.col("transaction_id").isNull().alias("id_missing"), *POSITION)
 
 
