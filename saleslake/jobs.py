@@ -278,3 +278,14 @@ def restated_months(spark, tables_dir):
 def sales_table_as_of(spark, tables_dir, instant: dt.datetime = AS_OF_INSTANT):
     batches = upsert.batches_before(table(spark, tables_dir, "load_batches"), instant)
     return upsert.apply_batches(table(spark, tables_dir, "sales_data"), batches)
+
+
+def jdbc_upsert(spark, tables_dir, url: str | None = None):
+    """load_sales against a database table; by default an embedded in-memory database."""
+    from saleslake.sources.jdbc import JdbcSalesTable
+
+    url = url or f"jdbc:derby:memory:saleslake_{uuid.uuid4().hex[:10]};create=true"
+    target = JdbcSalesTable(spark, url).ensure()
+    target.seed(table(spark, tables_dir, "sales_data"))
+    target.upsert_batches(table(spark, tables_dir, "load_batches"))
+    return target.read()
