@@ -289,3 +289,29 @@ def jdbc_upsert(spark, tables_dir, url: str | None = None):
     target.seed(table(spark, tables_dir, "sales_data"))
     target.upsert_batches(table(spark, tables_dir, "load_batches"))
     return target.read()
+
+
+def unmatched_spelling_clusters(spark, tables_dir):
+    return audits.unmatched_spelling_clusters_frame(spark, table(spark, tables_dir, "sales_feed"))
+
+
+def revenue_forecast(spark, tables_dir):
+    from saleslake.plans.models import revenue_forecast_frame
+
+    return revenue_forecast_frame(table(spark, tables_dir, "sales_data"))
+
+
+def customer_kmeans_segments(spark, tables_dir):
+    from saleslake.plans.models import customer_kmeans_frame
+
+    return customer_kmeans_frame(clean_transactions(spark, tables_dir))
+
+
+def product_text_classifier(spark, tables_dir):
+    import logging
+
+    from saleslake.plans.models import product_text_classifier_frame
+
+    predictions, accuracy = product_text_classifier_frame(table(spark, tables_dir, "sales_feed"))
+    logging.getLogger("saleslake").info("product text classifier held-out accuracy: %.4f", accuracy)
+    return predictions
