@@ -49,3 +49,17 @@ def is_blank(c: str | Column) -> Column:
 def is_padded(c: str | Column) -> Column:
     """Text with white space at either end (blank text included)."""
     return col_of(c).rlike(r"(?U)^\s|\s$")
+
+
+def settle(df, columns):
+    """Compute ``columns`` once, behind a one-element ``inline``.
+
+    Catalyst pushes filters below projections by substituting the projected
+    expressions, which would evaluate expensive parsing (and any Python scorer) a second
+    time inside the filter. A filter on a column produced by a generator cannot be
+    substituted, so parsed columns are computed exactly once. Rows are unchanged.
+    """
+    from pyspark.sql import functions as F
+
+    keep = [F.col(c) for c in df.columns if c not in columns]
+    return df.select(*keep, F.inline(F.array(F.struct(*[F.col(c) for c in columns]))))

@@ -216,10 +216,8 @@ def per_file_summary(spark, tables_dir):
 
 
 def late_rows_by_month(spark, tables_dir):
-    parsed = parse_feed(table(spark, tables_dir, "sales_feed"))
-    kept = keep_first(valid_rows(parsed))
-    return audits.late_rows_by_month_frame(format_clean(kept).join(
-        kept.select(F.col("_id").alias("Order_ID"), "src_file"), "Order_ID"))
+    kept = keep_first(valid_rows(parse_feed(table(spark, tables_dir, "sales_feed"))))
+    return audits.late_rows_by_month_frame(format_clean(kept, extra=("src_file",)))
 
 
 def reconcile_feed_to_table(spark, tables_dir):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from saleslake.functions.dates import DEFAULT_WINDOW, with_resolved_date
 from saleslake.functions.labels import canonical_region, with_product_label
 from saleslake.functions.numbers import parse_price_text, parse_quantity_text, round2
-from saleslake.functions.text import na_to_null, strip_or_null
+from saleslake.functions.text import na_to_null, settle, strip_or_null
 
 FEED_COLUMNS = ("Order_ID", "Date", "Product", "Region", "Quantity", "Price", "Total")
 POSITION = ("src_file", "src_line")
@@ -53,6 +53,7 @@ def parse_feed(df: DataFrame, window=DEFAULT_WINDOW) -> DataFrame:
         "_qty": parse_quantity_text("Quantity"),
         "_price": parse_price_text("Price"),
     })
+    f = settle(f, ["_date", "_product", "_id", "_region", "_qty", "_price"])
     reason = (
         F.when(F.col("_id").isNull(), "no_id")
         .when(F.col("_date").isNull(), "no_date")
@@ -89,7 +90,7 @@ def cleaned_values(df: DataFrame) -> DataFrame:
     })
 
 
-def format_clean(df: DataFrame) -> DataFrame:
+def format_clean(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The cleaner's output columns: ISO date text, integer quantity, 2-place money."""
     return df.select(
         F.col("_id").alias("Order_ID"),
@@ -99,6 +100,7 @@ def format_clean(df: DataFrame) -> DataFrame:
         F.col("_qty").cast("long").alias("Quantity"),
         round2("_price").alias("Price"),
         round2(F.col("_qty").cast("double") * F.col("_price")).alias("Total"),
+        *extra,
     )
 
 

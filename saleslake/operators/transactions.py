@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from saleslake.functions.dates import with_resolved_date
 from saleslake.functions.numbers import decimal_text, integer_text, money
-from saleslake.functions.text import na_to_null, strip_or_null
+from saleslake.functions.text import na_to_null, settle, strip_or_null
 
 TXN_COLUMNS = (
     "transaction_id", "transaction_timestamp", "order_id", "customer_full_name",
@@ -31,15 +31,18 @@ def _clean_text(c: str) -> F.Column:
     return strip_or_null(na_to_null(c))
 
 
-def restore_spelling(df: DataFrame, column: str = "product_name") -> DataFrame:
+def restore_spelling(df: DataFrame, column: str = "product_name", names: DataFrame | None = None) -> DataFrame:
     """Replace each name by the most frequent spelling sharing its lower-cased form.
 
-    Ties go to the smallest spelling by code point. The spelling table has one row per
-    name, so the join back is planned from its measured size.
+    Ties go to the smallest spelling by code point. Spellings are counted over
+    ``names`` (one trimmed name per row; ``df`` itself by default) with partial
+    aggregation, so a hot name never gathers its rows in one task; the spelling table
+    has one row per spelling and the join back is planned from its measured size.
     """
     key = F.lower(F.col(column))
-    counts = (df.filter(F.col(column).isNotNull())
-              .groupBy(key.alias("_key"), F.col(column).alias("_spelling")).count())
+    source = names if names is not None else df.select(column)
+    counts = (source.filter(F.col(column).isNotNull())
+              .groupBy(F.lower(F.col(column)).alias("_key"), F.col(column).alias("_spelling")).count())
     best = (counts.groupBy("_key")
             .agg(F.min_by(F.col("_spelling"), F.struct(-F.col("count"), F.col("_spelling"))).alias("_best")))
     return (df.withColumn("_key", key).join(best, "_key", "left")
@@ -64,9 +67,11 @@ def clean_transactions_frame(txn: DataFrame, restore_names: bool = True) -> Data
         integer_text(na_to_null("quantity")).try_cast("int").alias("quantity"),
         F.col("src_file"), F.col("src_line").cast("long").alias("src_line"),
     )
+    cleaned = settle(cleaned, [c for c in cleaned.columns if c not in POSITION])
     cleaned = cleaned.withColumn("customer_country", F.initcap(F.col("customer_country")))
     if restore_names:
-        cleaned = restore_spelling(cleaned)
+        names = rows.select(_clean_text("product_name").alias("product_name"))
+        cleaned = restore_spelling(cleaned, names=names)
     return cleaned.select(*TXN_COLUMNS, F.col("transaction_id").isNull().alias("id_missing"), *POSITION)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from saleslake.functions.dates import with_resolved_date
 from saleslake.functions.numbers import INT_MAX, INT_MIN, decimal_text, money, round2
-from saleslake.functions.text import na_to_null, strip_or_null
+from saleslake.functions.text import na_to_null, settle, strip_or_null
 
 SALES_COLUMNS = ("order_id", "order_date", "product", "region", "quantity", "price", "total")
 SALES_SCHEMA = ("order_id string, order_date date, product string, region string, "
@@ -44,6 +44,7 @@ def parse_batch_rows(df: DataFrame) -> DataFrame:
         "_price": decimal_text("Price"),
         "_total": decimal_text("Total"),
     })
+    f = settle(f, ["_date", "_id", "_product", "_region", "_qty", "_price", "_total"])
     reason = F.lit(None).cast("string")
     for r, c in zip(ROW_REASONS, ("_id", "_date", "_product", "_region", "_qty", "_price", "_total")):
         reason = F.when(F.col(c).isNull(), r) if r == "no_id" else reason.when(F.col(c).isNull(), r)
