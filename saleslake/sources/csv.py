@@ -25,6 +25,8 @@ _TEXT_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Reading: an empty unquoted field is null, a quoted empty field ("") an empty string.
+_READ_OPTIONS = {**_TEXT_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
 
 class FeedReadError(ValueError):
@@ -41,7 +43,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
 
 def read_text_csv(spark: SparkSession, path: str, schema: str, multiline: bool = True) -> DataFrame:
     """Headed CSV files with every field as text; quoted fields may hold line breaks."""
-    return (spark.read.options(**_TEXT_OPTIONS).option("multiLine", str(multiline).lower())
+    return (spark.read.options(**_READ_OPTIONS).option("multiLine", str(multiline).lower())
             .option("mode", "PERMISSIVE").option("recursiveFileLookup", "true")
             .schema(schema).csv(path))
 
@@ -118,7 +120,7 @@ def scan_csv_typed(spark: SparkSession, path: str, required=FEED_COLUMNS) -> Dat
     parts = []
     for cols, group in layouts.items():
         schema = ", ".join(f"`{c}` string" for c in cols)
-        df = (spark.read.options(**_TEXT_OPTIONS).option("mode", "FAILFAST")
+        df = (spark.read.options(**_READ_OPTIONS).option("mode", "FAILFAST")
               .schema(schema).csv(group))
         parts.append(df.select(*[F.col(c) for c in required],
                                F.col("_metadata.file_path").alias("_file")))

@@ -53,7 +53,8 @@ def _col_index(ref: str) -> int:
 
 def serial_to_iso(serial: str) -> str:
     """An Excel serial day number as ``yyyy-MM-dd HH:mm:ss.ffffff``, exact to the microsecond."""
-    micros = (Decimal(serial) * 86_400_000_000).to_integral_value()
+    # cells hold doubles: round the double's exact value, not its shortest decimal text
+    micros = (Decimal(float(serial)) * 86_400_000_000).to_integral_value()
     return (_EXCEL_EPOCH + dt.timedelta(microseconds=int(micros))).strftime("%Y-%m-%d %H:%M:%S.%f")
 
 
