@@ -12,8 +12,12 @@ NA_TOKENS = (
     "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# Leading or trailing Unicode white space (tabs, newlines, no-break and ideographic spaces).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab to carriage return, space, next line, no-break
+# space, Ogham space mark, the en quad to hair space range, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+UNICODE_SPACES = ("\t\n\x0b\x0c\r\x20\x85\xa0\u1680"
+                  + "".join(chr(c) for c in range(0x2000, 0x200B))
+                  + "\u2028\u2029\u202f\u205f\u3000")
 _ALL_SPACE = r"(?U)^\s+$"
 
 
@@ -32,8 +36,11 @@ def is_na_token(c: str | Column) -> Column:
 
 
 def strip(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode white space; Spark's ``trim`` only drops spaces."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space; Spark's ``trim`` only drops spaces.
+
+    ``btrim`` with the explicit character set does it without a regular expression.
+    """
+    return F.btrim(col_of(c), F.lit(UNICODE_SPACES))
 
 
 def strip_or_null(c: str | Column) -> Column:

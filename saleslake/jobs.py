@@ -25,11 +25,15 @@ from saleslake.sources.tables import StoredTable
 AS_OF_INSTANT = dt.datetime(2026, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
-RAW_FEEDS = ("sales_feed", "txn_feed", "load_batches")
+RAW_FEEDS = ("sales_feed", "load_batches")
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A given table; raw feeds, which are parsed row by row, are spread over all cores."""
+    """A given table; feeds parsed row by row before any shuffle are spread over all cores.
+
+    The transaction export is not: its jobs deduplicate lines first, and that shuffle
+    already spreads the parsing.
+    """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
     return spread(df) if name in RAW_FEEDS else df
 

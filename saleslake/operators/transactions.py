@@ -58,8 +58,8 @@ def clean_transactions_frame(txn: DataFrame, restore_names: bool = True) -> Data
     With ``restore_names=False`` product names keep their trimmed spelling (for jobs
     that count spellings incrementally).
     """
-    rows = with_resolved_date(drop_repeated_lines(txn), na_to_null("transaction_timestamp"), "_ts",
-                              dayfirst=True, keep_time=True)
+    lines = drop_repeated_lines(txn)
+    rows = with_resolved_date(lines, na_to_null("transaction_timestamp"), "_ts", dayfirst=True, keep_time=True)
     cleaned = rows.select(
         *[_clean_text(c).alias(c) for c in TEXT_COLUMNS],
         F.col("_ts").alias("transaction_timestamp"),
@@ -70,7 +70,7 @@ def clean_transactions_frame(txn: DataFrame, restore_names: bool = True) -> Data
     cleaned = settle(cleaned, [c for c in cleaned.columns if c not in POSITION])
     cleaned = cleaned.withColumn("customer_country", F.initcap(F.col("customer_country")))
     if restore_names:
-        names = rows.select(_clean_text("product_name").alias("product_name"))
+        names = lines.select(_clean_text("product_name").alias("product_name"))
         cleaned = restore_spelling(cleaned, names=names)
     return cleaned.select(*TXN_COLUMNS, F.col("transaction_id").isNull().alias("id_missing"), *POSITION)
 
