@@ -317,3 +317,7 @@ def product_text_classifier(spark, tables_dir):
     predictions, accuracy = product_text_classifier_frame(table(spark, tables_dir, "sales_feed"))
     logging.getLogger("saleslake").info("product text classifier held-out accuracy: %.4f", accuracy)
     return predictions
+
+
+def revenue_by_channel(spark, tables_dir):
+    return breakdowns.revenue_by_channel_frame(clean_transactions(spark, tables_dir))

@@ -148,3 +148,19 @@ def test_similarity_join_matches_brute_force(spark):
     assert got == want
     comps = {r["form"]: r["cluster"] for r in connected_components(spark, df, similar_pairs(df)).collect()}
     assert comps["maise"] == comps["maze"] == "maise" and comps["xyzzy"] == "xyzzy"
+
+
+def test_channel_breakdown_adds_up(spark, tiny_dir):
+    from decimal import Decimal
+
+    clean = jobs.clean_transactions(spark, tiny_dir)
+    rows = jobs.revenue_by_channel(spark, tiny_dir).collect()
+    per_currency = {}
+    for r in rows:
+        per_currency.setdefault(r["currency_code"], []).append(r)
+    stated = {r["currency_code"]: r["s"] for r in clean.filter("revenue is not null")
+              .groupBy("currency_code").agg(F.sum("revenue").alias("s")).collect()}
+    for cur, group in per_currency.items():
+        assert sum(r["revenue"] for r in group) == stated[cur]
+        assert abs(sum(r["share_pct"] for r in group) - Decimal(100)) <= Decimal("0.01") * len(group)
+        assert min(r["revenue_rank"] for r in group) == 1
