@@ -23,8 +23,12 @@ POSITION = ("src_file", "src_line")
 
 
 def drop_repeated_lines(txn: DataFrame) -> DataFrame:
-    """One row per distinct line; lines at the same file position are identical copies."""
-    return txn.dropDuplicates(list(POSITION))
+    """One row per distinct line over all columns (a null equals a null).
+
+    A hash aggregate on the whole row, with map-side combining, so a line delivered
+    many times collapses before the shuffle.
+    """
+    return txn.distinct()
 
 
 def _clean_text(c: str) -> F.Column:
