@@ -30,7 +30,7 @@ DEFAULT_RATES = {
     "revenue_free": 0.025,
     "price_unknown": 0.025,
 }
-# Upper bounds on defect rows in a small sample file, as the original generator used.
+# Upper bounds on defect rows in the small 200-row sample file.
 SAMPLE_COUNTS = {
     "transaction_id_null": 10,
     "customer_blank": 15,
