@@ -17,7 +17,6 @@ from saleslake.functions.text import na_to_null, settle, strip_or_null
 
 FEED_COLUMNS = ("Order_ID", "Date", "Product", "Region", "Quantity", "Price", "Total")
 POSITION = ("src_file", "src_line")
-CLEAN_COLUMNS = ("Order_ID", "Date", "Product", "Region", "Quantity", "Price", "Total")
 
 # First failing rule of a feed row, in the order the cleaner applies them.
 REASONS = ("no_id", "no_date", "no_product", "no_region", "no_quantity", "no_price",
@@ -80,16 +79,6 @@ def keep_first(df: DataFrame, key: str = "_id", order=POSITION) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def cleaned_values(df: DataFrame) -> DataFrame:
-    """Typed cleaned columns from parsed rows (date kept as a date in ``_date``)."""
-    qty = F.col("_qty")
-    price = F.col("_price")
-    return df.withColumns({
-        "_clean_price": round2(price),
-        "_clean_total": round2(qty.cast("double") * price),
-    })
-
-
 def format_clean(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The cleaner's output columns: ISO date text, integer quantity, 2-place money."""
     return df.select(

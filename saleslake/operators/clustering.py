@@ -12,8 +12,6 @@ threshold, and texts sharing nothing are never paired.
 
 from __future__ import annotations
 
-import math
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,16 +20,6 @@ from pyspark.sql.types import DoubleType
 from saleslake.functions.labels import similarity
 
 
-def prefix_length(n: int, threshold: float) -> int:
-    """Ranked characters of an n-character text that any linked partner must share.
-
-    A partner has at least ``n t / (2 - t)`` characters, so the overlap is at least
-    ``t / 2 (n + n t / (2 - t)) = n t / (2 - t)``.
-    """
-    overlap = math.ceil(n * threshold / (2 - threshold) - 1e-9)
-    return max(1, n - overlap + 1)
-
-
 @F.pandas_udf(DoubleType())
 def _both_ways(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([max(similarity(x, y), similarity(y, x)) for x, y in zip(a, b)], dtype="float64")

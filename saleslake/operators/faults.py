@@ -52,17 +52,6 @@ def sample_rows(df: DataFrame, n: int = 200, seed: int = 42, key: str = "transac
     return df.withColumn("_u", u).orderBy("_u", key).limit(n).drop("_u")
 
 
-def render_text(df: DataFrame) -> DataFrame:
-    """All 15 columns as text: timestamps as yyyy-MM-dd HH:mm:ss, numbers as plain decimals."""
-    out = []
-    for c in TXN_COLUMNS:
-        if c == "transaction_timestamp":
-            out.append(F.date_format(c, "yyyy-MM-dd HH:mm:ss").alias(c))
-        else:
-            out.append(F.col(c).cast("string").alias(c))
-    return df.select(*out)
-
-
 def _apply(df: DataFrame, hit: dict) -> DataFrame:
     """Apply defects given boolean hit columns (computed on the typed source)."""
     pad = F.lit("  ")

@@ -7,8 +7,6 @@ Spark's ``nullValue`` takes a single token.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,7 +138,3 @@ def file_date(path_col: str = "src_file") -> F.Column:
     """The ``yyyyMMdd`` date just before ``.csv`` at the end of a landed file's path."""
     digits = F.regexp_extract(F.col(path_col), r"([0-9]{8})\.csv$", 1)
     return F.try_to_date(F.nullif(digits, F.lit("")), "yyyyMMdd")
-
-
-def safe_name(text: str) -> str:
-    return re.sub(r"[^A-Za-z0-9_]+", "_", text)
