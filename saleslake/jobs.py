@@ -39,9 +39,14 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stored_table(spark: SparkSession, tables_dir: str) -> StoredTable:
-    """A fresh catalog table that starts as the given ``sales_data``."""
+    """A fresh stored table that starts as the given ``sales_data``.
+
+    Snapshots are bucketed by order id into as many buckets as the session's shuffle
+    partitions, so later loads merge batches without shuffling the stored rows.
+    """
     name = f"sales_data_{uuid.uuid4().hex[:10]}"
-    return StoredTable(spark, name, shared_root(spark) + "/tables").ensure(
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return StoredTable(spark, name, shared_root(spark) + "/tables", buckets=buckets).ensure(
         initial_location=f"{tables_dir.rstrip('/')}/sales_data.parquet")
 
 

@@ -4,6 +4,11 @@ The table is a catalog table over Parquet. Each load writes a complete new snaps
 into a fresh folder and then repoints the table with ``ALTER TABLE ... SET LOCATION``,
 so readers see the old contents or the new ones, never a half-written or empty table,
 and a failed load leaves the table untouched. Rules are checked before any write.
+
+With ``buckets`` each snapshot is instead a table bucketed by the key, and the table's
+name is a view switched to the newest snapshot in one catalog step. Reading the view
+gives rows already hash-partitioned by the key, so an upsert that partitions its batch
+rows the same way merges them without shuffling the stored table.
 """
 
 from __future__ import annotations
@@ -18,11 +23,14 @@ from saleslake.operators.validation import SALES_COLUMNS, SALES_SCHEMA
 class StoredTable:
     """A catalog table whose contents are replaced snapshot by snapshot."""
 
-    def __init__(self, spark: SparkSession, name: str, root: str, schema: str = SALES_SCHEMA):
+    def __init__(self, spark: SparkSession, name: str, root: str, schema: str = SALES_SCHEMA,
+                 buckets: int | None = None, key: str = "order_id"):
         self.spark = spark
         self.name = name
         self.root = root.rstrip("/")
         self.schema = schema
+        self.buckets = buckets
+        self.key = key
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -34,24 +42,32 @@ class StoredTable:
             if location is None:
                 location = self._new_location()
                 self.spark.createDataFrame([], self.schema).write.parquet(location)
+            target = f"{self.name}__initial" if self.buckets else self.name
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema}) USING parquet "
+                f"CREATE TABLE IF NOT EXISTS {target} ({self.schema}) USING parquet "
                 f"LOCATION '{location}'")
+            if self.buckets:
+                self._point_to(target)
         return self
 
+    def _point_to(self, snapshot: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE TEMP VIEW {self.name} AS SELECT * FROM {snapshot}")
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def location(self) -> str:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").filter("col_name = 'Location'").collect()
-        return rows[0]["data_type"]
-
     def _new_location(self) -> str:
         return f"{self.root}/{self.name}/snapshot-{uuid.uuid4().hex[:12]}"
 
     def replace(self, contents: DataFrame) -> str:
         """Write ``contents`` as the new snapshot and switch the table to it in one step."""
         location = self._new_location()
+        if self.buckets:
+            snapshot = f"{self.name}__{location.rsplit('-', 1)[-1]}"
+            (contents.select(*SALES_COLUMNS).write.bucketBy(self.buckets, self.key).sortBy(self.key)
+             .option("path", location).saveAsTable(snapshot))
+            self._point_to(snapshot)
+            return location
         contents.select(*SALES_COLUMNS).write.parquet(location)
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{location}'")
         self.spark.catalog.refreshTable(self.name)

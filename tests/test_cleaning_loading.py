@@ -1,6 +1,7 @@
 """The cleaner's and the loader's row semantics on small hand-made rows."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -145,3 +146,19 @@ def test_null_region_and_na_tokens_in_feed(spark):
     feed = _feed(spark).withColumn("Region", F.when(F.col("Order_ID") == "A10", F.lit("N/A")).otherwise(F.col("Region")))
     got = [r["Order_ID"] for r in clean_sales_frame(feed).collect()]
     assert got == ["A2"]
+
+
+def test_bucketed_table_loads_without_shuffling_stored_rows(spark):
+    root = scratch_path(spark, "test-bucketed")
+    initial = f"{root}/initial"
+    _table(spark).write.parquet(initial)
+    table = StoredTable(spark, "sales_test_bucketed", root, buckets=4).ensure(initial_location=initial)
+    result, _ = pipelines.run_load_sales(table, _batch(spark, 1, GOOD, 0))
+    assert sorted(_as_dict(result)) == ["A", "B", "C"]
+    second = _batch(spark, 2, [("A", "2025-02-02", "Rice", "North", "4", "4", "16")], 1)
+    plan = apply_batches(table.read(), second, buckets=4)._jdf.queryExecution().executedPlan().toString()
+    # the stored rows come from a bucketed scan; only the batch rows are hash-partitioned
+    assert "Bucketed: true" in plan
+    assert len(re.findall(r"Exchange hashpartitioning\(order_id", plan)) == 1
+    result, _ = pipelines.run_load_sales(table, second)
+    assert _as_dict(result)["A"] == (dt.date(2025, 2, 2), 4, Decimal("4.00"))
