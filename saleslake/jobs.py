@@ -273,18 +273,22 @@ def replace_load(spark, tables_dir):
 
 
 def upsert_change_summary(spark, tables_dir):
-    return upsert.change_summary(table(spark, tables_dir, "sales_data"), table(spark, tables_dir, "load_batches"))
+    batches = table(spark, tables_dir, "load_batches")
+    return upsert.change_summary(table(spark, tables_dir, "sales_data"), batches,
+                                 upsert.prepare_batches(batches, save=True))
 
 
 def restated_months(spark, tables_dir):
     before = table(spark, tables_dir, "sales_data")
-    after = upsert.apply_batches(before, table(spark, tables_dir, "load_batches"))
+    batches = table(spark, tables_dir, "load_batches")
+    after = upsert.apply_batches(before, batches, upsert.prepare_batches(batches, save=True))
     return reports.restatement_frame(before, after)
 
 
 def sales_table_as_of(spark, tables_dir, instant: dt.datetime = AS_OF_INSTANT):
     batches = upsert.batches_before(table(spark, tables_dir, "load_batches"), instant)
-    return upsert.apply_batches(table(spark, tables_dir, "sales_data"), batches)
+    return upsert.apply_batches(table(spark, tables_dir, "sales_data"), batches,
+                                upsert.prepare_batches(batches, save=True))
 
 
 def jdbc_upsert(spark, tables_dir, url: str | None = None):
