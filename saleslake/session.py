@@ -62,6 +62,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df, name: str):
+    """Write ``df`` once as Parquet under the shared root and return it read back.
+
+    Cuts the plan's lineage: later passes read the files, and a lost executor costs
+    only the tasks that were reading them.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df):
     """Spread a scan over all cores when it yields fewer partitions than the cluster has.
 
