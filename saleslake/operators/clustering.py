@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from saleslake.functions.labels import similarity
+from saleslake.session import saved
 
 
 @F.pandas_udf(DoubleType())
@@ -49,21 +50,32 @@ def similar_pairs(forms: DataFrame, column: str = "form", threshold: float = 0.7
 
 
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
-                         node: str = "form", max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest node of its component (min-label propagation).
+                         node: str = "form") -> DataFrame:
+    """Label every node with the smallest node of its component, as ``cluster``."""
+    labels = component_labels(edges.select("a", "b"))
+    return (nodes.join(labels.withColumnRenamed("node", node), node, "left")
+            .select(node, F.coalesce("label", node).alias("cluster")))
 
-    Each round is a join and a grouped minimum; the loop stops when no label changes.
-    Every round's labels are saved with ``checkpoint()`` in the session's checkpoint
-    folder, so the plan never grows and a lost executor never restarts from scratch.
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``node, label``: the smallest node reachable from every node of ``edges(a, b)`` but itself.
+
+    Two steps alternate until the edges stay the same: every node ties its larger neighbours,
+    then itself and its smaller ones, to the smallest of them. Paths shrink fast, so even long
+    chains need few rounds, and no step gathers a node's neighbours in one place. Every round
+    is saved in the session's shared folder, which keeps the plan short.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = nodes.select(F.col(node).alias("n"), F.col(node).alias("label"))
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("n", "a"), "a").select(F.col("b").alias("n"), "label")
-        new = labels.unionByName(offers).groupBy("n").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "n").filter(F.col("label") != F.col("_old"))
-        if changed.isEmpty():
-            labels = new
-            break
-        labels = new
-    return labels.select(F.col("n").alias(node), F.col("label").alias("cluster"))
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct()
+    before = None
+    while True:
+        edges = saved(edges, "components")
+        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
+        before = state
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("_m")).select("a", F.least("a", "_m").alias("_m"))
+        edges = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("_m").alias("b")).distinct()
+        least = edges.groupBy("a").agg(F.min("b").alias("_m"))
+        edges = (edges.join(least, "a").filter("b != _m").select(F.col("b").alias("a"), F.col("_m").alias("b"))
+                 .unionByName(least.withColumnRenamed("_m", "b")).distinct())
