@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.llm.batches import by_size, texts
-from saleslake.llm.tables import read_table
+from saleslake.llm.tables import joinable, read_table
+from saleslake.session import saved
 
 MIN_ITEM_WORDS = 5
 WORDS_PER_EDIT = 6
@@ -126,8 +127,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def uncontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose document holds no benchmark item."""
-    leaked = leaks(docs, benchmark).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(F.col("_leaked")), "left_anti")
+    leaked = saved(leaks(docs, benchmark).select(F.col("doc_id").alias("_leaked")).distinct(), "leaked-ids")
+    return docs.join(joinable(leaked), docs["doc_id"].eqNullSafe(F.col("_leaked")), "left_anti")
 
 
 def find_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from saleslake.llm.tables import numbered, read_table, word_count
+from saleslake.llm.tables import joinable, numbered, read_table, word_count
 from saleslake.session import saved
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -73,9 +73,9 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     Rows that share an id, also a null one, are each taken as often as the most drawn of them.
     """
-    drawn = (copies(docs).filter("copies > 0").groupBy(F.col("doc_id").alias("_mix_id"))
-             .agg(F.max("copies").alias("_mix_copies")))
-    return (docs.join(drawn, docs["doc_id"].eqNullSafe(F.col("_mix_id")))
+    drawn = saved(copies(docs).filter("copies > 0").groupBy(F.col("doc_id").alias("_mix_id"))
+                  .agg(F.max("copies").alias("_mix_copies")), "mix-copies")
+    return (docs.join(joinable(drawn), docs["doc_id"].eqNullSafe(F.col("_mix_id")))
             .withColumn("_mix_no", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_mix_copies"))))
             .select(*docs.columns))
 

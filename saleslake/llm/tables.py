@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from saleslake.session import saved
 
+#: A saved table of at most this many short rows may be sent to every executor.
+BROADCAST_ROWS = 500_000
+
 #: A word is a run of anything but space, tab, line feed, vertical tab, form feed, return.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -48,3 +51,9 @@ def numbered(df: DataFrame, order: list[str], key: str | None = None, value: str
             .join(starts, [*by, "_part"])
             .withColumn("pos", F.col("_row") + F.col("_n0")).withColumn("upto", F.col("_before") + F.col("_sum0"))
             .drop("_part", "_row", "_before", "_n0", "_sum0"))
+
+
+def joinable(rows: DataFrame) -> DataFrame:
+    """Short saved ``rows`` to join large texts with: sent to every executor if their counted
+    number allows it, so that the texts need not move; else joined by shuffling both sides."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
