@@ -23,7 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslake.llm.tables import read_table
+from saleslake.llm.tables import joinable, read_table
+from saleslake.session import saved
 
 PAGES_PER_BLOCK = 200
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|button|title)\b
@@ -141,8 +142,10 @@ def extract(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1), F.lit(""))
     slim = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.lower(host).alias("host"))
-    sizes = slim.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / PAGES_PER_BLOCK).alias("blocks"))
-    dealt = slim.join(sizes, "host").withColumn("block", F.pmod(F.xxhash64("page_id", "url"), F.col("blocks")))
+    sizes = saved(slim.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / PAGES_PER_BLOCK).alias("blocks")), "host-sizes")
+    # dealt by block, so that a large host's pages go to many tasks
+    dealt = (slim.join(joinable(sizes), "host").withColumn("block", F.pmod(F.xxhash64("page_id", "url"), F.col("blocks")))
+             .repartition("host", "block"))
     schema = f"page_id {slim.schema['page_id'].dataType.simpleString()}, url string, text string, n_chars long"
 
     def of_host(group: pd.DataFrame) -> pd.DataFrame:
