@@ -19,23 +19,14 @@ from saleslake.operators.cleaning import clean_sales_frame, format_clean, keep_f
 from saleslake.operators.transactions import (clean_transactions_frame, drop_repeated_lines,
                                               latest_versions, with_recovery)
 from saleslake.plans import audits, breakdowns, pipelines, reports
-from saleslake.session import scratch_path, shared_root, spread
+from saleslake.session import scratch_path, shared_root
 from saleslake.sources.tables import StoredTable
 
 AS_OF_INSTANT = dt.datetime(2026, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
-RAW_FEEDS = ("sales_feed", "load_batches")
-
-
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A given table; feeds parsed row by row before any shuffle are spread over all cores.
-
-    The transaction export is not: its jobs deduplicate lines first, and that shuffle
-    already spreads the parsing.
-    """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if name in RAW_FEEDS else df
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def stored_table(spark: SparkSession, tables_dir: str) -> StoredTable:
@@ -126,8 +117,12 @@ def inject_faults(spark, tables_dir):
 
 # --- the raw transaction export -------------------------------------------------------
 
-def clean_transactions(spark, tables_dir):
-    return clean_transactions_frame(table(spark, tables_dir, "txn_feed"))
+AMOUNTS = ("currency_code", "unit_price", "quantity", "discount_amount", "tax_amount", "shipping_amount", "revenue")
+PURCHASES = ("currency_code", "customer_full_name", "order_id", "revenue", "transaction_timestamp")
+
+
+def clean_transactions(spark, tables_dir, columns=None):
+    return clean_transactions_frame(table(spark, tables_dir, "txn_feed"), columns=columns)
 
 
 def drop_repeated_rows(spark, tables_dir):
@@ -139,18 +134,18 @@ def latest_transactions(spark, tables_dir):
 
 
 def revenue_recovery(spark, tables_dir):
-    rows = with_recovery(clean_transactions(spark, tables_dir))
+    rows = with_recovery(clean_transactions(spark, tables_dir, AMOUNTS))
     return breakdowns.recovery_measures(rows, ("currency_code",))
 
 
 def recovery_by_month(spark, tables_dir):
-    rows = with_recovery(clean_transactions(spark, tables_dir))
+    rows = with_recovery(clean_transactions(spark, tables_dir, (*AMOUNTS, "transaction_timestamp")))
     rows = rows.withColumn("reporting_month", reports.month_of("transaction_timestamp"))
     return breakdowns.recovery_measures(rows, ("reporting_month", "currency_code"))
 
 
 def recovered_revenue_growth(spark, tables_dir):
-    rows = with_recovery(clean_transactions(spark, tables_dir))
+    rows = with_recovery(clean_transactions(spark, tables_dir, (*AMOUNTS, "transaction_timestamp")))
     rows = (rows.filter(F.col("transaction_timestamp").isNotNull())
             .withColumn("_amount", F.coalesce("revenue", "_recovered"))
             .filter(F.col("_amount").isNotNull()))
@@ -166,15 +161,17 @@ def column_quality_profile(spark, tables_dir):
 
 
 def revenue_by_country(spark, tables_dir):
-    return breakdowns.revenue_by_country_frame(clean_transactions(spark, tables_dir))
+    return breakdowns.revenue_by_country_frame(clean_transactions(
+        spark, tables_dir, ("currency_code", "customer_country", "order_id", "revenue")))
 
 
 def revenue_by_catalog_product(spark, tables_dir):
-    return breakdowns.revenue_by_catalog_product_frame(clean_transactions(spark, tables_dir))
+    return breakdowns.revenue_by_catalog_product_frame(clean_transactions(
+        spark, tables_dir, ("currency_code", "product_name", "quantity", "revenue")))
 
 
 def customer_segments(spark, tables_dir):
-    return breakdowns.customer_segments_frame(clean_transactions(spark, tables_dir))
+    return breakdowns.customer_segments_frame(clean_transactions(spark, tables_dir, PURCHASES))
 
 
 def top_customers(spark, tables_dir):
@@ -182,7 +179,8 @@ def top_customers(spark, tables_dir):
 
 
 def approx_customers_by_country(spark, tables_dir):
-    return sketches.approx_customers_frame(clean_transactions(spark, tables_dir))
+    return sketches.approx_customers_frame(clean_transactions(
+        spark, tables_dir, ("customer_country", "customer_full_name")))
 
 
 def approx_top_product_spellings(spark, tables_dir):
@@ -315,7 +313,7 @@ def revenue_forecast(spark, tables_dir):
 def customer_kmeans_segments(spark, tables_dir):
     from saleslake.plans.models import customer_kmeans_frame
 
-    return customer_kmeans_frame(clean_transactions(spark, tables_dir))
+    return customer_kmeans_frame(clean_transactions(spark, tables_dir, PURCHASES))
 
 
 def product_text_classifier(spark, tables_dir):
@@ -329,4 +327,5 @@ def product_text_classifier(spark, tables_dir):
 
 
 def revenue_by_channel(spark, tables_dir):
-    return breakdowns.revenue_by_channel_frame(clean_transactions(spark, tables_dir))
+    return breakdowns.revenue_by_channel_frame(clean_transactions(
+        spark, tables_dir, ("currency_code", "order_id", "payment_method", "revenue", "sales_channel")))

@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from saleslake.functions.text import strip_or_null
 from saleslake.plans.reports import month_of
@@ -46,50 +42,18 @@ def order_value_quantiles_frame(sales: DataFrame, accuracy: int = QUANTILE_ACCUR
 
 # --- heavy hitters -------------------------------------------------------------------
 
-_SUMMARY_SCHEMA = StructType([StructField("key", StringType()), StructField("n", LongType())])
-
-
-def _misra_gries(k: int):
-    """Per-partition Misra-Gries summary with at most ``k`` counters.
-
-    Each counter undercounts its key by at most (partition rows) / (k + 1). The row
-    total of the partition is emitted under a null key.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            keys = batch["key"].dropna()
-            total += len(keys)
-            counters = counters.add(keys.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        out = pd.DataFrame({"key": counters.index.astype(object), "n": counters.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"key": [None], "n": [total]})], ignore_index=True)
-
-    return summarize
-
-
-def heavy_hitters(keys: DataFrame, top: int = 20, counters: int = 2000,
+def heavy_hitters(keys: DataFrame, top: int = 20, counters: int = 10_000,
                   min_share: float = 0.0075) -> DataFrame:
     """Frequent values of column ``key`` in one pass with bounded memory per task.
 
-    Partition summaries are merged by summing counters (mergeable summaries keep the
-    N / (counters + 1) error bound). Keys whose estimate reaches ``min_share`` of all rows
-    are returned, largest first, at most ``top`` of them.
+    Spark's ``approx_top_k`` keeps at most ``counters`` counters per task and merges them.
+    Keys whose estimate reaches ``min_share`` of all rows are returned, largest first, at
+    most ``top`` of them.
     """
-    summaries = keys.select("key").mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("key").agg(F.sum("n").alias("n"))
-    everything = Window.partitionBy()
-    total = F.max(F.when(F.col("key").isNull(), F.col("n"))).over(everything)
-    out = (merged.withColumn("_total", total).filter(F.col("key").isNotNull())
-           .filter(F.col("n") >= F.col("_total") * min_share))
-    w = Window.orderBy(F.col("n").desc(), F.col("key"))
-    return (out.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") <= top)
-            .select("key", "n"))
+    found = keys.filter("key is not null").agg(
+        F.expr(f"approx_top_k(key, {top}, {counters})").alias("_top"), F.count(F.lit(1)).alias("_total"))
+    return (found.select("_total", F.inline("_top")).filter(F.col("count") >= F.col("_total") * min_share)
+            .select(F.col("item").alias("key"), F.col("count").alias("n")).orderBy(F.desc("n"), "key"))
 
 
 def top_product_spellings_frame(txn: DataFrame, top: int = 20) -> DataFrame:

@@ -53,15 +53,19 @@ def restore_spelling(df: DataFrame, column: str = "product_name", names: DataFra
             .withColumn(column, F.col("_best")).drop("_key", "_best"))
 
 
-def clean_transactions_frame(txn: DataFrame, restore_names: bool = True) -> DataFrame:
+def clean_transactions_frame(txn: DataFrame, restore_names: bool = True,
+                             columns: tuple[str, ...] | None = None) -> DataFrame:
     """Typed rows of the export: trimmed text, day-first timestamps, strict numbers.
 
     Repeated identical lines count once; NA tokens and empty text are null; countries
     are title-cased; product names take their most frequent spelling; money is rounded
     half to even at 2 places and kept only when the whole text is a decimal number.
     With ``restore_names=False`` product names keep their trimmed spelling (for jobs
-    that count spellings incrementally).
+    that count spellings incrementally). With ``columns`` only those are read, parsed and
+    returned, after dropping lines that repeat a file position; such lines are copies.
     """
+    if columns:
+        return _clean_columns(txn, columns, restore_names)
     lines = drop_repeated_lines(txn)
     rows = with_resolved_date(lines, na_to_null("transaction_timestamp"), "_ts", dayfirst=True, keep_time=True)
     cleaned = rows.select(
@@ -79,6 +83,28 @@ def clean_transactions_frame(txn: DataFrame, restore_names: bool = True) -> Data
     return cleaned.select(*TXN_COLUMNS, F.col("transaction_id").isNull().alias("id_missing"), *POSITION)
 
 
+def _clean_columns(txn: DataFrame, columns: tuple[str, ...], restore_names: bool) -> DataFrame:
+    """The named columns of the cleaned export."""
+    lines = drop_repeated_lines(txn.select(*columns, *POSITION))
+    rows = lines
+    if "transaction_timestamp" in columns:
+        rows = with_resolved_date(lines, na_to_null("transaction_timestamp"), "_ts", dayfirst=True, keep_time=True)
+
+    def parsed(c: str) -> F.Column:
+        if c == "transaction_timestamp":
+            return F.col("_ts")
+        if c in MONEY_COLUMNS:
+            return money(decimal_text(na_to_null(c)), MONEY_COLUMNS[c])
+        if c == "quantity":
+            return integer_text(na_to_null(c)).try_cast("int")
+        return F.initcap(_clean_text(c)) if c == "customer_country" else _clean_text(c)
+
+    cleaned = settle(rows.select(*[parsed(c).alias(c) for c in columns]), list(columns))
+    if restore_names and "product_name" in columns:
+        cleaned = restore_spelling(cleaned, names=lines.select(_clean_text("product_name").alias("product_name")))
+    return cleaned.select(*columns)
+
+
 def formula_revenue() -> F.Column:
     """unit_price x quantity - discount + tax + shipping, exact in decimals."""
     return (F.col("unit_price") * F.col("quantity") - F.col("discount_amount")

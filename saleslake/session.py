@@ -71,17 +71,3 @@ def saved(df, name: str):
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def spread(df):
-    """Spread a scan over all cores when it yields fewer partitions than the cluster has.
-
-    Small inputs stored as one row group give one scan task; the expensive per-row
-    parsing that follows is then worth one cheap round-robin shuffle. Inputs already
-    split into enough partitions are returned unchanged.
-    """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

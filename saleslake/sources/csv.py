@@ -71,8 +71,10 @@ def _list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
         st = it.next()
         p = st.getPath().toString()
         name = p.rsplit("/", 1)[-1]
-        if name.startswith(("_", ".")) or not name.endswith(".csv"):
+        if name.startswith(("_", ".")):
             continue
+        if not name.endswith(".csv"):
+            raise FeedReadError(f"{p}: not a CSV file")
         out.append((p, st.getLen()))
     return sorted(out)
 
@@ -114,11 +116,10 @@ def scan_csv_typed(spark: SparkSession, path: str, required=FEED_COLUMNS) -> Dat
         layouts.setdefault(cols, []).append(f)
     if not layouts:
         raise FeedReadError(f"{path}: no CSV files")
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     parts = []
     for cols, group in layouts.items():
         schema = ", ".join(f"`{c}` string" for c in cols)
-        df = (spark.read.options(**_READ_OPTIONS).option("mode", "FAILFAST")
+        df = (spark.read.options(**_READ_OPTIONS).option("mode", "FAILFAST").option("columnPruning", "false")
               .schema(schema).csv(group))
         parts.append(df.select(*[F.col(c) for c in required],
                                F.col("_metadata.file_path").alias("_file")))

@@ -6,7 +6,8 @@ so readers see the old contents or the new ones, never a half-written or empty t
 and a failed load leaves the table untouched. Rules are checked before any write.
 
 With ``buckets`` each snapshot is instead a table bucketed by the key, and the table's
-name is a view switched to the newest snapshot in one catalog step. Reading the view
+name is a view in the catalog, seen by every session, that is switched to the newest
+snapshot in one step. Reading the view
 gives rows already hash-partitioned by the key, so an upsert that partitions its batch
 rows the same way merges them without shuffling the stored table.
 """
@@ -51,7 +52,7 @@ class StoredTable:
         return self
 
     def _point_to(self, snapshot: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE TEMP VIEW {self.name} AS SELECT * FROM {snapshot}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT * FROM {snapshot}")
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)

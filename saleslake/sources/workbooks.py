@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from saleslake.session import spread
 
 REVENUE_SOURCE_SCHEMA = (
     "transaction_id string, transaction_timestamp timestamp_ntz, order_id string, "
@@ -142,7 +141,7 @@ def scan_workbooks(spark: SparkSession, folder: str, schema: str = REVENUE_SOURC
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
     text = StructType([StructField(c, StringType()) for c in columns])
-    raw = spread(files).mapInPandas(_decoder(columns), text)
+    raw = files.mapInPandas(_decoder(columns), text)
     out = []
     for f in typed.fields:
         c = F.col(f.name)
