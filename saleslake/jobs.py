@@ -174,6 +174,11 @@ def customer_segments(spark, tables_dir):
     return breakdowns.customer_segments_frame(clean_transactions(spark, tables_dir, PURCHASES))
 
 
+def customer_retention(spark, tables_dir):
+    return breakdowns.customer_retention_frame(clean_transactions(
+        spark, tables_dir, ("customer_full_name", "transaction_timestamp")))
+
+
 def top_customers(spark, tables_dir):
     return breakdowns.top_customers_frame(customer_segments(spark, tables_dir))
 
@@ -276,11 +281,15 @@ def upsert_change_summary(spark, tables_dir):
                                  upsert.prepare_batches(batches, save=True))
 
 
-def restated_months(spark, tables_dir):
+def restated_months(spark, tables_dir, by: tuple[str, ...] = ()):
     before = table(spark, tables_dir, "sales_data")
     batches = table(spark, tables_dir, "load_batches")
     after = upsert.apply_batches(before, batches, upsert.prepare_batches(batches, save=True))
-    return reports.restatement_frame(before, after)
+    return reports.restatement_frame(before, after, by)
+
+
+def restated_months_by_region(spark, tables_dir):
+    return restated_months(spark, tables_dir, by=("region",))
 
 
 def sales_table_as_of(spark, tables_dir, instant: dt.datetime = AS_OF_INSTANT):
@@ -289,17 +298,29 @@ def sales_table_as_of(spark, tables_dir, instant: dt.datetime = AS_OF_INSTANT):
                                 upsert.prepare_batches(batches, save=True))
 
 
-def jdbc_upsert(spark, tables_dir, url: str | None = None):
-    """load_sales against a database table; by default an embedded in-memory database."""
+def database_table(spark, tables_dir, url: str | None = None):
+    """A database table that starts as ``sales_data``; by default in an embedded in-memory database."""
     from saleslake.sources.jdbc import JdbcSalesTable
 
-    url = url or f"jdbc:derby:memory:saleslake_{uuid.uuid4().hex[:10]};create=true"
-    target = JdbcSalesTable(spark, url).ensure()
+    target = JdbcSalesTable(spark, url or f"jdbc:derby:memory:saleslake_{uuid.uuid4().hex[:10]};create=true").ensure()
     target.seed(table(spark, tables_dir, "sales_data"))
+    return target
+
+
+def jdbc_upsert(spark, tables_dir, url: str | None = None):
+    """load_sales against a database table."""
+    target = database_table(spark, tables_dir, url)
     target.upsert_batches(table(spark, tables_dir, "load_batches"))
     return target.read()
 
 
+def jdbc_replace_load(spark, tables_dir, url: str | None = None):
+    """replace_load against a database table."""
+    target = database_table(spark, tables_dir, url)
+    target.replace_with(table(spark, tables_dir, "load_batches"))
+    return target.read()
+
+
 def unmatched_spelling_clusters(spark, tables_dir):
     return audits.unmatched_spelling_clusters_frame(spark, table(spark, tables_dir, "sales_feed"))
 

@@ -126,16 +126,17 @@ def quarterly_frame(sales: DataFrame) -> DataFrame:
     return out.orderBy("year", "quarter")
 
 
-def restatement_frame(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Months whose orders or revenue differ between two versions of the stored table."""
+def restatement_frame(before: DataFrame, after: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Months, within each value of ``by``, whose orders or revenue differ between two versions
+    of the stored table."""
     def per_month(df, tag):
-        return df.groupBy(month_of("order_date").alias("reporting_month")).agg(
+        return df.groupBy(*by, month_of("order_date").alias("reporting_month")).agg(
             F.count(F.lit(1)).alias(f"orders_{tag}"), F.sum("total").cast(MONEY).alias(f"revenue_{tag}"))
 
-    j = per_month(before, "before").join(per_month(after, "after"), "reporting_month", "full_outer")
+    j = per_month(before, "before").join(per_month(after, "after"), [*by, "reporting_month"], "full_outer")
     zero_n, zero_m = F.lit(0).cast("long"), F.lit(0).cast(MONEY)
     out = j.select(
-        "reporting_month",
+        *by, "reporting_month",
         F.coalesce("orders_before", zero_n).alias("orders_before"),
         F.coalesce("orders_after", zero_n).alias("orders_after"),
         F.coalesce("revenue_before", zero_m).alias("revenue_before"),
@@ -143,4 +144,4 @@ def restatement_frame(before: DataFrame, after: DataFrame) -> DataFrame:
     )
     out = out.withColumn("revenue_change", (F.col("revenue_after") - F.col("revenue_before")).cast(MONEY))
     changed = (F.col("orders_before") != F.col("orders_after")) | (F.col("revenue_change") != 0)
-    return out.filter(changed).orderBy("reporting_month")
+    return out.filter(changed).orderBy("reporting_month", *by)
