@@ -101,23 +101,3 @@ def clean_sales_frame(feed: DataFrame, window=DEFAULT_WINDOW, sort: bool = True)
     """
     out = format_clean(keep_first(valid_rows(parse_feed(feed, window))))
     return out.orderBy("Date", "Order_ID") if sort else out
-
-
-def kept_positions(parsed: DataFrame, order=POSITION) -> DataFrame:
-    """Per valid id, the position of the line the cleaner keeps (partial aggregation)."""
-    first = F.min(F.struct(*[F.col(c) for c in order]))
-    return (valid_rows(parsed).groupBy("_id").agg(first.alias("_kept"))
-            .select("_id", *[F.col(f"_kept.{c}").alias(f"_kept_{c}") for c in order]))
-
-
-def feed_with_kept(parsed: DataFrame, order=POSITION) -> DataFrame:
-    """Parsed rows with ``_is_kept_pos``: valid and at its id's kept position.
-
-    Identical copies of the kept line share its position; callers count them once.
-    """
-    kept = kept_positions(parsed, order)
-    joined = parsed.join(kept, "_id", "left")
-    at_pos = F.lit(True)
-    for c in order:
-        at_pos = at_pos & (F.col(c) == F.col(f"_kept_{c}"))
-    return joined.withColumn("_is_kept_pos", F.col("_reason").isNull() & F.coalesce(at_pos, F.lit(False)))
