@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from saleslake.operators import faults, sketches, upsert, validation
 from saleslake.operators.cleaning import clean_sales_frame, format_clean, keep_first, parse_feed, valid_rows
-from saleslake.operators.transactions import (clean_transactions_frame, drop_repeated_lines,
+from saleslake.operators.transactions import (REVENUE_SCHEMA, clean_transactions_frame, drop_repeated_lines,
                                               latest_versions, with_recovery)
-from saleslake.plans import audits, breakdowns, pipelines, reports
+from saleslake.plans import anomalies, audits, breakdowns, pipelines, reports
 from saleslake.session import scratch_path, shared_root
 from saleslake.sources.tables import StoredTable
 
@@ -71,6 +71,10 @@ def quarterly_seasonality(spark, tables_dir):
     return reports.quarterly_frame(table(spark, tables_dir, "sales_data"))
 
 
+def revenue_anomalies(spark, tables_dir):
+    return anomalies.revenue_anomalies_frame(table(spark, tables_dir, "sales_data"))
+
+
 def revenue_by_region(spark, tables_dir):
     return breakdowns.revenue_by_region_frame(table(spark, tables_dir, "sales_data"))
 
@@ -133,6 +137,13 @@ def latest_transactions(spark, tables_dir):
     return latest_versions(clean_transactions(spark, tables_dir))
 
 
+def load_transactions(spark, tables_dir):
+    stored = StoredTable(spark, f"revenue_{uuid.uuid4().hex[:10]}", shared_root(spark) + "/tables",
+                         schema=REVENUE_SCHEMA, key="transaction_id")
+    stored.ensure(initial_location=f"{tables_dir.rstrip('/')}/revenue_source.parquet")
+    return pipelines.run_load_transactions(stored, table(spark, tables_dir, "txn_feed"))
+
+
 def revenue_recovery(spark, tables_dir):
     rows = with_recovery(clean_transactions(spark, tables_dir, AMOUNTS))
     return breakdowns.recovery_measures(rows, ("currency_code",))
@@ -232,6 +243,11 @@ def late_rows_by_month(spark, tables_dir):
     return audits.late_rows_by_month_frame(format_clean(kept, extra=("src_file",)))
 
 
+def suspect_prices(spark, tables_dir, factor: float = anomalies.PRICE_FACTOR):
+    kept = keep_first(valid_rows(parse_feed(table(spark, tables_dir, "sales_feed"))))
+    return anomalies.suspect_prices_frame(kept, factor)
+
+
 def reconcile_feed_to_table(spark, tables_dir):
     cleaned = clean_sales_frame(table(spark, tables_dir, "sales_feed"), sort=False)
     return audits.reconcile_frame(cleaned, table(spark, tables_dir, "sales_data"))
@@ -281,6 +297,12 @@ def upsert_change_summary(spark, tables_dir):
                                  upsert.prepare_batches(batches, save=True))
 
 
+def order_version_history(spark, tables_dir):
+    batches = table(spark, tables_dir, "load_batches")
+    return upsert.version_history(table(spark, tables_dir, "sales_data"), batches,
+                                  upsert.prepare_batches(batches, save=True))
+
+
 def restated_months(spark, tables_dir, by: tuple[str, ...] = ()):
     before = table(spark, tables_dir, "sales_data")
     batches = table(spark, tables_dir, "load_batches")

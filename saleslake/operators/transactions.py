@@ -20,6 +20,11 @@ MONEY_COLUMNS = {"unit_price": 12, "discount_amount": 12, "tax_amount": 12,
                  "shipping_amount": 12, "revenue": 14}
 NUMERIC_COLUMNS = ("unit_price", "quantity", "discount_amount", "tax_amount", "shipping_amount", "revenue")
 POSITION = ("src_file", "src_line")
+REVENUE_SCHEMA = ("transaction_id string, transaction_timestamp timestamp_ntz, order_id string, "
+                  "customer_full_name string, customer_country string, product_name string, sales_channel string, "
+                  "payment_method string, currency_code string, unit_price decimal(12,2), quantity int, "
+                  "discount_amount decimal(12,2), tax_amount decimal(12,2), shipping_amount decimal(12,2), "
+                  "revenue decimal(14,2)")
 
 
 def drop_repeated_lines(txn: DataFrame) -> DataFrame:
@@ -126,6 +131,15 @@ def with_recovery(clean: DataFrame) -> DataFrame:
     })
 
 
+def loadable_rows(clean: DataFrame) -> DataFrame:
+    """Cleaned rows with missing revenue refilled from its parts where it fits the revenue table,
+    and ``valid``: whether id, time and revenue are all there."""
+    refilled = F.coalesce("revenue", F.col("_recovered").try_cast(f"decimal({MONEY_COLUMNS['revenue']},2)"))
+    needed = [F.col(c).isNotNull() for c in ("transaction_id", "transaction_timestamp", "revenue")]
+    return (with_recovery(clean).withColumn("revenue", refilled)
+            .select(*TXN_COLUMNS, *POSITION, (needed[0] & needed[1] & needed[2]).alias("valid")))
+
+
 def latest_versions(clean: DataFrame, key: str = "transaction_id") -> DataFrame:
     """Per id, the row at the greatest file position; rows without an id are left out."""
     cols = [c for c in clean.columns if c not in (key, "id_missing")]

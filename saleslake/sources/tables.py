@@ -1,6 +1,6 @@
-"""The stored keyed sales table.
+"""Stored keyed tables: sales by default, or any with a schema of its own.
 
-The table is a catalog table over Parquet. Each load writes a complete new snapshot
+A table is a catalog table over Parquet. Each load writes a complete new snapshot
 into a fresh folder and then repoints the table with ``ALTER TABLE ... SET LOCATION``,
 so readers see the old contents or the new ones, never a half-written or empty table,
 and a failed load leaves the table untouched. Rules are checked before any write.
@@ -17,8 +17,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from saleslake.operators.validation import SALES_COLUMNS, SALES_SCHEMA
+from saleslake.operators.validation import SALES_SCHEMA
 
 
 class StoredTable:
@@ -30,6 +31,7 @@ class StoredTable:
         self.name = name
         self.root = root.rstrip("/")
         self.schema = schema
+        self.columns = StructType.fromDDL(schema).names
         self.buckets = buckets
         self.key = key
 
@@ -65,11 +67,11 @@ class StoredTable:
         location = self._new_location()
         if self.buckets:
             snapshot = f"{self.name}__{location.rsplit('-', 1)[-1]}"
-            (contents.select(*SALES_COLUMNS).write.bucketBy(self.buckets, self.key).sortBy(self.key)
+            (contents.select(*self.columns).write.bucketBy(self.buckets, self.key).sortBy(self.key)
              .option("path", location).saveAsTable(snapshot))
             self._point_to(snapshot)
             return location
-        contents.select(*SALES_COLUMNS).write.parquet(location)
+        contents.select(*self.columns).write.parquet(location)
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{location}'")
         self.spark.catalog.refreshTable(self.name)
         return location
