@@ -82,7 +82,7 @@ def item_matches(items: list[tuple[int, list[str]]], schema: pa.Schema):
             for key, text in zip(batch.column("doc_id").to_pylist(), texts(batch, "text")):
                 words = WORDS.findall(text.lower())
                 line = f" {' '.join(words)} "
-                places = {(k, line.count(" ", 0, end + 2 - len(seed)) - start)
+                places = {(k, line.count(" ", 0, end + 1 - len(seed)) - start)
                           for end, (seed, hits) in finder.iter(line) for k, start in hits}
                 found += [(key, *leak) for leak in verified(items, words, places)]
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in found], schema=schema)

@@ -78,6 +78,15 @@ def test_edit_distance_and_leaks(spark):
     assert sorted((r["doc_id"], r["item_id"], r["first_word"], r["edits"]) for r in found) == [(1, 7, 1, 0), (2, 7, 0, 1)]
 
 
+def test_leaks_of_short_items_and_late_pieces(spark):
+    rows = [(1, "x a b c d e y", None), (2, "x p q new r s t u v w", None), (3, "x y i0 i1 - i2 + i3 new i4 i5 new i6 i7 i8 i9 i10 i11", None),
+            (4, "a b c d f", None)]
+    items = [(1, "a b c d e"), (2, "p q r s t u v w"), (3, " ".join(f"i{k}" for k in range(12)))]
+    found = decontamination.leaks(documents(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["first_word"], r["last_word"], r["edits"]) for r in found) == [
+        (1, 1, 1, 5, 0), (2, 2, 1, 9, 1), (3, 3, 2, 15, 2)]
+
+
 def test_licenses(spark):
     rows = [(1, "The MIT-License, the mit  license. Apache Licenses", None), (2, "Relased under the MIT Licence.", None),
             (3, None, None), (4, "éMIT license", None), (5, "Relaesed under the MIT Licence.", None)]
