@@ -1,6 +1,7 @@
 """Benchmark decontamination: finding test items inside training documents despite edits.
 
-Texts are compared as sequences of lower-cased words. An item of ``n`` words may differ from
+Texts are compared as sequences of lower-cased words; in scripts written without spaces, such
+as Chinese, Japanese or Thai, every character counts as a word. An item of ``n`` words may differ from
 a passage by up to ``n // 6`` inserted, deleted or replaced words. Cut into one piece more
 than that, any such passage holds at least one piece unchanged, so exact hits of the pieces
 find every candidate; Myers' bit-parallel edit distance over words then decides.
@@ -29,9 +30,18 @@ WORDS_PER_EDIT = 6
 #: Items sent to the tasks at once; a larger benchmark takes more passes over the documents.
 ITEMS_PER_PASS = 20_000
 WORDS = re.compile(r"\w+")
+#: Thai, Lao, Burmese, Khmer, kana, Bopomofo and Han characters.
+SPACELESS = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u312f\u31a0-\u31ff\u3400-\u4dbf"
+                       "\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U000323af]")
 LEAK = "item_id long, first_word long, last_word long, edits long, item_words long"
 
 
+def words_of(text: str) -> list[str]:
+    """The lower-cased words of ``text``."""
+    text = text.lower()
+    return WORDS.findall(text if text.isascii() else SPACELESS.sub(r" \g<0> ", text))
+
+
 def pieces(words: list[str], edits: int) -> list[tuple[int, list[str]]]:
     """``words`` cut into ``edits + 1`` runs of nearly equal length, each with its start."""
     cuts = [len(words) * k // (edits + 1) for k in range(edits + 2)]
@@ -80,7 +90,7 @@ def item_matches(items: list[tuple[int, list[str]]], schema: pa.Schema):
         for batch in by_size(batches, "text"):
             found = []
             for key, text in zip(batch.column("doc_id").to_pylist(), texts(batch, "text")):
-                words = WORDS.findall(text.lower())
+                words = words_of(text)
                 line = f" {' '.join(words)} "
                 places = {(k, line.count(" ", 0, end + 1 - len(seed)) - start)
                           for end, (seed, hits) in finder.iter(line) for k, start in hits}
@@ -119,7 +129,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = empty
     for k in range(passes):
         part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k) if passes > 1 else items
-        words = [(r["item_id"], WORDS.findall(r["text"].lower())) for r in part.collect()]
+        words = [(r["item_id"], words_of(r["text"])) for r in part.collect()]
         words = [x for x in words if len(x[1]) >= MIN_ITEM_WORDS]
         found = found.unionByName(slim.mapInArrow(item_matches(words, schema), empty.schema))
     return found

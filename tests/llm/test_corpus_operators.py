@@ -87,6 +87,14 @@ def test_leaks_of_short_items_and_late_pieces(spark):
         (1, 1, 1, 5, 0), (2, 2, 1, 9, 1), (3, 3, 2, 15, 2)]
 
 
+def test_leaks_in_scripts_without_spaces(spark):
+    item = "地球绕着太阳转一圈需要多少天"
+    rows = [(1, f"问题:{item}?答案很长。", None), (2, item.replace("太", "月"), None), (3, "太阳很大。", None), (4, "Él " + item[:5], None)]
+    benchmark = spark.createDataFrame([(1, item), (2, "太阳")], "item_id long, text string")
+    found = decontamination.leaks(documents(spark, rows), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["first_word"], r["edits"]) for r in found) == [(1, 1, 2, 0), (2, 1, 0, 1)]
+
+
 def test_licenses(spark):
     rows = [(1, "The MIT-License, the mit  license. Apache Licenses", None), (2, "Relased under the MIT Licence.", None),
             (3, None, None), (4, "éMIT license", None), (5, "Relaesed under the MIT Licence.", None)]
