@@ -42,11 +42,15 @@ FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:nav\w*|menu\w*|breadcrumbs?|header|masthead|footer|side-?bar\w*|ads?|advert\w*|banner|sponsor\w*|"
     r"promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|related|comments?|"
     r"replies|disqus|search|login|signup|complementary|contentinfo|navigation)(?=$|[\s_-])", re.I)
+#: Elements that hold the content whatever their classes and ids say.
+CONTENT = frozenset("html body article main".split())
 MAIN = re.compile(r"^(?:article|main)\b|(?:^|\s)main(?:\s|$)", re.I)
 
 
-def blocks(page: str) -> tuple[list[tuple[tuple[str, ...], str]], list[str]]:
-    """The page's text blocks, each with its enclosing elements, and all its opening tags."""
+def blocks(page: str) -> tuple[list[tuple[tuple[int, ...], str]], list[str]]:
+    """The page's text blocks, each with its enclosing elements, and all its opening tags.
+
+    An element is given as the place of its opening tag."""
     found, tags, path, text, at = [], [], [], [], 0
 
     def flush():
@@ -67,15 +71,15 @@ def blocks(page: str) -> tuple[list[tuple[tuple[str, ...], str]], list[str]]:
         elif tag[2]:
             flush()
             for depth in range(len(path) - 1, -1, -1):
-                if path[depth].split(" ", 1)[0] == name:
+                if tags[path[depth]].split(" ", 1)[0] == name:
                     del path[depth:]
                     break
         else:
             flush()
-            if path and path[-1].split(" ", 1)[0] in SELF_CLOSING.get(name, "p" if name != "p" else "").split():
+            if path and tags[path[-1]].split(" ", 1)[0] in SELF_CLOSING.get(name, "p" if name != "p" else "").split():
                 path.pop()
             label = " ".join([name, *(" ".join(filter(None, x)) for x in NAME.findall(tag[4]))])
-            path.append(label)
+            path.append(len(tags))
             tags.append(label)
     text.append(html.unescape(page[at:]))
     flush()
@@ -100,23 +104,57 @@ def template(pages: list[list[str]]) -> set[str]:
     return shared
 
 
-def is_furniture(path: tuple[str, ...]) -> bool:
-    """Whether any enclosing element is page furniture; an article's own header is not."""
+def named_furniture(element: str) -> bool:
+    """Whether the element's classes, id or role call it page furniture."""
+    name, _, label = element.partition(" ")
+    return name not in CONTENT and bool(FURNITURE_NAMES.search(label))
+
+
+def is_furniture(path: tuple[int, ...], tags: list[str], around: tuple[int, ...] = ()) -> bool:
+    """Whether any enclosing element is page furniture; an article's own header is not.
+
+    The names of the elements ``around`` the article say nothing."""
     inside = False
-    for element in path:
-        name, _, label = element.partition(" ")
-        if name in FURNITURE or FURNITURE_NAMES.search(label) or name == "header" and not inside:
+    for i in path:
+        name = tags[i].split(" ", 1)[0]
+        if name in FURNITURE or i not in around and named_furniture(tags[i]) or name == "header" and not inside:
             return True
-        inside |= bool(MAIN.search(element))
+        inside |= bool(MAIN.search(tags[i]))
     return False
 
 
+def content(found: list[tuple[tuple[int, ...], str]], tags: list[str]) -> list[tuple[tuple[str, ...], str]]:
+    """The blocks outside page furniture, with the opening tags of their enclosing elements.
+
+    If no article is left, but one with more text than all the rest stands in elements named
+    like furniture, such as a ``div`` of class ``has-sidebar``, these are its frame and stay.
+    """
+    kept = [(path, words) for path, words in found if not is_furniture(path, tags)]
+    kinds = [tag.split(" ", 1)[0] for tag in tags]
+    if not any(kinds[i] == "article" for path, _ in kept for i in path):
+        sizes, frames = Counter(), {}
+        for path, words in found:
+            if any(kinds[i] in FURNITURE for i in path):
+                continue
+            for depth in range(len(path) - 1, -1, -1):
+                if kinds[path[depth]] in ("article", "main"):
+                    sizes[path[depth]] += len(words)
+                    frames.setdefault(path[depth], (path, depth))
+                elif named_furniture(tags[path[depth]]):
+                    break
+        for article, size in sizes.most_common(1):
+            if size > sum(len(words) for _, words in kept):
+                path, depth = frames[article]
+                kept = [(p, words) for p, words in found if not is_furniture(p, tags, path[:depth])]
+    return [(tuple(tags[i] for i in path), words) for path, words in kept]
+
+
 def main_texts(pages: list[str]) -> list[str]:
     """The main text of every page of one host."""
     parsed = [blocks(page) for page in pages]
     shared = template([tags for _, tags in parsed])
-    slots = [[(tuple(e for e in path if e in shared), path, words) for path, words in found
-              if not is_furniture(path)] for found, _ in parsed]
+    slots = [[(tuple(e for e in path if e in shared), path, words) for path, words in content(found, tags)]
+             for found, tags in parsed]
     fillings = defaultdict(set)
     for k, page in enumerate(slots):
         texts = defaultdict(list)

@@ -108,3 +108,16 @@ def test_page_text():
     page = ("<nav><a>Menu</a></nav><div class='ad'>Buy</div><article><h1>A &amp; B</h1><p>one<br>t<b>wo</b>\n x"
             "<p>end</p><div class=comments>Nice</div></article><footer>f</footer><script>'<p>'</script>")
     assert html_text.main_texts([page, "", "<div id=body>plain</div>"]) == ["A & B one two x end", "", "plain"]
+
+
+def test_page_text_below_elements_named_like_furniture():
+    story = "<h1>Title</h1><p>A long enough story.</p><div class=share>Post it</div>"
+    for page in (f"<body class='has-sidebar'><article>{story}</article></body>", f"<article class='social-science'>{story}</article>",
+                 f"<main id='search-guide'>{story}</main>", f"<html class=no-ads><body id=search>{story}</body></html>",
+                 f"<div class='with-sidebar'><article>{story}</article></div><p>Imprint</p>",
+                 f"<main><div class='with-sidebar'><article>{story}</article></div></main>"):
+        assert html_text.main_texts([page]) == ["Title A long enough story."], page
+    comment = f"<div class=comments><article>{'Nice. ' * 30}</article></div>"
+    related = "<div class=related><article>Next</article></div>"
+    assert html_text.main_texts([f"<article>Short.{comment}</article>", f"<article>Short.</article>{comment}",
+                                 f"<div>No article here.</div>{related}"]) == ["Short.", "Short.", "No article here."]
