@@ -5,8 +5,9 @@ vector: how often each stands in every page. Tags that share a vector form an eq
 class; a class is valid if its tags keep their order in all pages. The elements of valid
 classes nest into the host's template, and the text between them fills its slots. Slots
 whose elements are menus, headers, footers, sidebars, notices, adverts, forms or comments
-are dropped. If the template marks an article, only slots inside it are kept; else a slot
-that holds the same text on every page is furniture too, and the others are kept.
+are dropped. If a page has an article element, the text inside it is kept and the template
+decides nothing; else a slot that holds the same text on every page is furniture too, and the
+others are kept.
 
 Nulls and edges: a null or empty page has empty text. Pages with a null url share one host.
 A host's only page is judged by its elements alone. Repeated rows are extracted each on
