@@ -93,10 +93,10 @@ def runs(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
         inner = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
         left = np.repeat(size, parts) - inner * LONGEST_RUN
         first, size = np.repeat(first, parts) + inner * LONGEST_RUN, np.minimum(left, LONGEST_RUN)
-    # a hash that is smallest somewhere and stands twice within reach
+    # a hash that is smallest somewhere and stands again before its run of windows ends
     padded = np.concatenate([np.zeros(REACH - 1, np.uint64), least, np.zeros(REACH - 1, np.uint64)])
     chosen = np.flatnonzero(grams == sliding(np.maximum, padded, REACH))
-    twin = (grams[chosen[1:]] == grams[chosen[:-1]]) & (np.diff(chosen) < REACH)
+    twin = (grams[chosen[1:]] == grams[chosen[:-1]]) & (np.diff(chosen) <= REACH)
     marks = np.zeros(len(first) + 1, np.int64)
     if len(first):
         low = np.searchsorted(first, np.maximum(0, chosen[1:][twin] - REACH + 1), side="right") - 1
