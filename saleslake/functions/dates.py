@@ -165,16 +165,12 @@ def _stage_readings(df: DataFrame, prefix: str, dayfirst: bool) -> DataFrame:
     return df.withColumns(cols)
 
 
-def with_resolved_date(df: DataFrame, source: str | Column, out: str, dayfirst: bool = False,
-                       window: tuple[dt.datetime, dt.datetime] = DEFAULT_WINDOW,
-                       keep_time: bool = False) -> DataFrame:
-    """Add ``out``: the cleaner's reading (or, with ``dayfirst``, the loader's) of a date text.
+def _read_dates(df: DataFrame, source: str | Column, prefix: str, dayfirst: bool) -> DataFrame:
+    """Add the readings of a date text as ``<prefix>k0`` to ``k2``, in order of preference.
 
-    Built as small projections (trim, parts, readings, timestamps, choice) so each part
-    is computed once per row and every stage stays inside generated code. Rows are
-    neither added nor removed.
+    Built as small projections (trim, parts, readings, timestamps) so each part is computed
+    once per row and every stage stays inside generated code.
     """
-    prefix = f"_{out}_d_"
     t = f"{prefix}t"
     staged = df.withColumn(t, strip(col_of(source)))
     staged = _stage_parts(staged, t, prefix)
@@ -183,18 +179,51 @@ def with_resolved_date(df: DataFrame, source: str | Column, out: str, dayfirst:
     def c(name):
         return F.col(prefix + name)
 
-    names = [f"{prefix}k{i}" for i in range(3)]
-    staged = staged.withColumns({
-        names[i]: _stamp(c(f"y{i}"), c(f"m{i}"), c(f"d{i}"), c("h"), c("mi"), c("s")) for i in range(3)})
-    if dayfirst:
-        chosen = F.coalesce(*[F.col(n) for n in names])
-    else:
-        lo = F.lit(window[0].strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-        hi = F.lit(window[1].strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-        chosen = F.coalesce(*[F.when(F.col(n).between(lo, hi), F.col(n)) for n in names],
-                            *[F.col(n) for n in names])
-    result = chosen if keep_time else chosen.cast("date")
-    # A one-element ``inline`` ends the staged projections: a later filter on the result
-    # cannot be substituted back through the stages into one huge expression.
+    return staged.withColumns({
+        f"{prefix}k{i}": _stamp(c(f"y{i}"), c(f"m{i}"), c(f"d{i}"), c("h"), c("mi"), c("s")) for i in range(3)})
+
+
+def _settled(staged: DataFrame, prefix: str, result: Column, out: str) -> DataFrame:
+    """Only the given columns and ``out``.
+
+    A one-element ``inline`` ends the staged projections: a later filter on the result
+    cannot be substituted back through the stages into one huge expression.
+    """
     keep = [F.col(x) for x in staged.columns if not x.startswith(prefix)]
     return staged.select(*keep, F.inline(F.array(F.struct(result.alias(out)))))
+
+
+def _inside(stamp: Column, window: tuple[dt.datetime, dt.datetime]) -> Column:
+    low, high = (F.lit(x.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz") for x in window)
+    return stamp.between(low, high)
+
+
+def with_resolved_date(df: DataFrame, source: str | Column, out: str, dayfirst: bool = False,
+                       window: tuple[dt.datetime, dt.datetime] = DEFAULT_WINDOW,
+                       keep_time: bool = False) -> DataFrame:
+    """Add ``out``: the cleaner's reading (or, with ``dayfirst``, the loader's) of a date text.
+
+    Rows are neither added nor removed.
+    """
+    prefix = f"_{out}_d_"
+    staged = _read_dates(df, source, prefix, dayfirst)
+    stamps = [F.col(f"{prefix}k{i}") for i in range(3)]
+    preferred = [] if dayfirst else [F.when(_inside(stamp, window), stamp) for stamp in stamps]
+    chosen = F.coalesce(*preferred, *stamps)
+    return _settled(staged, prefix, chosen if keep_time else chosen.cast("date"), out)
+
+
+def with_possible_dates(df: DataFrame, source: str | Column, out: str,
+                        window: tuple[dt.datetime, dt.datetime] = DEFAULT_WINDOW) -> DataFrame:
+    """Add ``out``: the different dates that the cleaner could read a text as, an array.
+
+    The cleaner prefers dates inside ``window``; if there is one, others are not possible. A
+    text that starts with a four-digit year is only read as year, month, day.
+    """
+    prefix = f"_{out}_d_"
+    staged = _read_dates(df, source, prefix, dayfirst=False)
+    first, *others = [F.col(f"{prefix}k{i}") for i in range(3)]
+    stamps = F.array_compact(F.array(first, *[F.when(F.col(f"{prefix}l1") != 4, stamp) for stamp in others]))
+    inside = F.filter(stamps, lambda stamp: _inside(stamp, window))
+    dates = F.transform(F.when(F.size(inside) > 0, inside).otherwise(stamps), lambda stamp: stamp.cast("date"))
+    return _settled(staged, prefix, F.array_distinct(dates), out)

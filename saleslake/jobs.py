@@ -71,6 +71,10 @@ def quarterly_seasonality(spark, tables_dir):
     return reports.quarterly_frame(table(spark, tables_dir, "sales_data"))
 
 
+def revenue_cube(spark, tables_dir):
+    return reports.revenue_cube_frame(table(spark, tables_dir, "sales_data"))
+
+
 def revenue_anomalies(spark, tables_dir):
     return anomalies.revenue_anomalies_frame(table(spark, tables_dir, "sales_data"))
 
@@ -243,6 +247,10 @@ def late_rows_by_month(spark, tables_dir):
     return audits.late_rows_by_month_frame(format_clean(kept, extra=("src_file",)))
 
 
+def monthly_revenue_bounds(spark, tables_dir):
+    return reports.revenue_bounds_frame(keep_first(valid_rows(parse_feed(table(spark, tables_dir, "sales_feed")))))
+
+
 def suspect_prices(spark, tables_dir, factor: float = anomalies.PRICE_FACTOR):
     kept = keep_first(valid_rows(parse_feed(table(spark, tables_dir, "sales_feed"))))
     return anomalies.suspect_prices_frame(kept, factor)

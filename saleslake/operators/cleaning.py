@@ -7,7 +7,7 @@ kept per order: the first valid one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions.dates import DEFAULT_WINDOW, with_resolved_date
@@ -79,6 +79,11 @@ def keep_first(df: DataFrame, key: str = "_id", order=POSITION) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def cleaned_total() -> Column:
+    """The total of a parsed row, from its unrounded price."""
+    return round2(F.col("_qty").cast("double") * F.col("_price"))
+
+
 def format_clean(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The cleaner's output columns: ISO date text, integer quantity, 2-place money."""
     return df.select(
@@ -88,7 +93,7 @@ def format_clean(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         F.col("_region").alias("Region"),
         F.col("_qty").cast("long").alias("Quantity"),
         round2("_price").alias("Price"),
-        round2(F.col("_qty").cast("double") * F.col("_price")).alias("Total"),
+        cleaned_total().alias("Total"),
         *extra,
     )
 

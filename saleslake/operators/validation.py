@@ -37,9 +37,9 @@ def parse_batch_rows(df: DataFrame) -> DataFrame:
     """
     f = with_resolved_date(df, na_to_null("Date"), "_date", dayfirst=True)
     f = f.withColumns({
-        "_id": strip_or_null("Order_ID"),
-        "_product": strip_or_null("Product"),
-        "_region": strip_or_null("Region"),
+        "_id": strip_or_null(na_to_null("Order_ID")),
+        "_product": strip_or_null(na_to_null("Product")),
+        "_region": strip_or_null(na_to_null("Region")),
         "_qty": decimal_text("Quantity"),
         "_price": decimal_text("Price"),
         "_total": decimal_text("Total"),

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from saleslake.functions.dates import with_possible_dates
 from saleslake.functions.numbers import growth_pct, pct
+from saleslake.operators.cleaning import cleaned_total
 
 MONEY = "decimal(38,2)"
 
@@ -145,3 +147,47 @@ def restatement_frame(before: DataFrame, after: DataFrame, by: tuple[str, ...] =
     out = out.withColumn("revenue_change", (F.col("revenue_after") - F.col("revenue_before")).cast(MONEY))
     changed = (F.col("orders_before") != F.col("orders_after")) | (F.col("revenue_change") != 0)
     return out.filter(changed).orderBy("reporting_month", *by)
+
+
+def revenue_bounds_frame(kept: DataFrame) -> DataFrame:
+    """How far each month's revenue depends on reading ambiguous dates one way or another.
+
+    ``kept`` are the cleaner's rows before formatting, with the raw ``Date`` text. An order counts
+    in full in every month it could belong to (``possible_revenue``), in the month the cleaner
+    chose (``revenue``), and, if only one month is possible, there for certain. Amounts are summed
+    as decimals, so that the three sums never cross by rounding.
+    """
+    rows = with_possible_dates(kept, "Date", "_dates")
+    months = F.array_distinct(F.transform("_dates", lambda date: F.trunc(date, "month").cast("date")))
+    rows = rows.select(cleaned_total().cast(MONEY).alias("_total"), month_of("_date").alias("_chosen"),
+                       (F.size(months) == 1).alias("_certain"), F.explode(months).alias("reporting_month"))
+
+    def total(counted: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(counted, F.col("_total"))), F.lit(0)).cast("double")
+
+    return rows.groupBy("reporting_month").agg(
+        total(F.col("_chosen") == F.col("reporting_month")).alias("revenue"), total(F.col("_certain")).alias("certain_revenue"),
+        total(F.lit(True)).alias("possible_revenue"), F.count_if(~F.col("_certain")).alias("uncertain_rows"),
+    ).orderBy("reporting_month")
+
+
+def revenue_cube_frame(sales: DataFrame) -> DataFrame:
+    """Orders, units and revenue for every period, region and product, with all their totals.
+
+    The table holds one row per order, so counts add up: it is read once, to one row per month,
+    region and product, and all coarser periods and totals are rolled up from these few rows.
+    """
+    def period(kind: str, start: F.Column) -> F.Column:
+        return F.struct(F.lit(kind).alias("period_type"), start.cast("date").alias("period_start"))
+
+    month = F.col("_month")
+    finest = sales.groupBy(month_of("order_date").alias("_month"), "region", "product").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units"), F.sum("total").alias("revenue"))
+    periods = finest.select("*", F.inline(F.array(
+        period("month", month), period("quarter", F.trunc(month, "quarter")), period("year", F.trunc(month, "year")),
+        period("all", F.lit(None)))))
+    keys = [F.col("period_type"), F.col("period_start")]
+    region, product = F.col("region"), F.col("product")
+    cube = periods.groupingSets([[*keys, region, product], [*keys, region], [*keys, product], keys],
+                                *keys, region, product)
+    return cube.agg(F.sum("orders").alias("orders"), F.sum("units").alias("units"), F.sum("revenue").cast(MONEY).alias("revenue"))

@@ -10,13 +10,19 @@ import pytest
 
 from saleslake import jobs
 from saleslake.functions.text import UNICODE_SPACES
+from saleslake.operators.validation import parse_batch_rows, split_rows
 from test_maps_brute_force import loader_date
 
 DECIMAL_TEXT = re.compile(r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$")
 
 
+# The missing-value markers of the pandas CSV reader.
+MISSING = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+           "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+
+
 def _text(v):
-    if v is None:
+    if v is None or v in MISSING:
         return None
     t = v.strip(UNICODE_SPACES)
     return t or None
@@ -91,3 +97,15 @@ def test_change_summary_equals_one_batch_at_a_time(spark, data_dir, sequential):
     got = jobs.upsert_change_summary(spark, os.path.join(data_dir, "sf0.01")).collect()
     assert {r["batch_id"]: (r["rows"], r["rejected_rows"], r["inserted"], r["updated"], r["unchanged"])
             for r in got} == summary
+
+
+def test_missing_value_markers_reject_a_row(spark):
+    good = {"batch_id": 1, "Order_ID": "A1", "Date": "2025-03-04", "Product": "Rice", "Region": "East",
+            "Quantity": "2", "Price": "3.5", "Total": "7"}
+    rows = [good] + [{**good, column: text} for column in ("Order_ID", "Product", "Region") for text in MISSING]
+    rows.append({**good, "Order_ID": " N/A "})  # only whole fields are markers
+    parsed = parse_batch_rows(spark.createDataFrame(rows, ", ".join(
+        f"{c} {'long' if c == 'batch_id' else 'string'}" for c in good)))
+    valid, rejected = split_rows(parsed)
+    assert sorted(r["Order_ID"] for r in valid.collect()) == [" N/A ", "A1"]
+    assert {r["reason"] for r in rejected.collect()} == {"no_id", "no_product", "no_region"}
