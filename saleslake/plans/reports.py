@@ -49,7 +49,11 @@ def newest_first(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 def revenue_report_frame(sales: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Orders, revenue, previous month, growth and all-time running total, newest first."""
-    monthly = monthly_revenue(sales, "order_date", "total", "order_id", by)
+    return report_of_months(monthly_revenue(sales, "order_date", "total", "order_id", by), by)
+
+
+def report_of_months(monthly: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """The revenue report from each month's ``total_orders`` and ``current_month_revenue``."""
     out = with_growth(monthly, by)
     return newest_first(out.select(*by, "reporting_month", "total_orders", "current_month_revenue",
                                    "previous_month_revenue", "mom_growth_pct",
