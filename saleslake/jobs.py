@@ -194,6 +194,12 @@ def customer_retention(spark, tables_dir):
         spark, tables_dir, ("customer_full_name", "transaction_timestamp")))
 
 
+def customer_reach(spark, tables_dir):
+    return breakdowns.customer_reach_frame(clean_transactions(
+        spark, tables_dir, ("customer_country", "customer_full_name", "order_id", "sales_channel",
+                            "transaction_timestamp")))
+
+
 def top_customers(spark, tables_dir):
     return breakdowns.top_customers_frame(customer_segments(spark, tables_dir))
 

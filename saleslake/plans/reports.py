@@ -175,21 +175,23 @@ def revenue_bounds_frame(kept: DataFrame) -> DataFrame:
     ).orderBy("reporting_month")
 
 
+def calendar_periods(month: str) -> F.Column:
+    """A row as part of its month, quarter and year and of all time: ``period_type, period_start``."""
+    starts = {"month": F.col(month), "quarter": F.trunc(month, "quarter"), "year": F.trunc(month, "year"),
+              "all": F.lit(None)}
+    return F.inline(F.array(*[F.struct(F.lit(kind).alias("period_type"), start.cast("date").alias("period_start"))
+                              for kind, start in starts.items()]))
+
+
 def revenue_cube_frame(sales: DataFrame) -> DataFrame:
     """Orders, units and revenue for every period, region and product, with all their totals.
 
     The table holds one row per order, so counts add up: it is read once, to one row per month,
     region and product, and all coarser periods and totals are rolled up from these few rows.
     """
-    def period(kind: str, start: F.Column) -> F.Column:
-        return F.struct(F.lit(kind).alias("period_type"), start.cast("date").alias("period_start"))
-
-    month = F.col("_month")
     finest = sales.groupBy(month_of("order_date").alias("_month"), "region", "product").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units"), F.sum("total").alias("revenue"))
-    periods = finest.select("*", F.inline(F.array(
-        period("month", month), period("quarter", F.trunc(month, "quarter")), period("year", F.trunc(month, "year")),
-        period("all", F.lit(None)))))
+    periods = finest.select("*", calendar_periods("_month"))
     keys = [F.col("period_type"), F.col("period_start")]
     region, product = F.col("region"), F.col("product")
     cube = periods.groupingSets([[*keys, region, product], [*keys, region], [*keys, product], keys],

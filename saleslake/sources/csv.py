@@ -7,6 +7,8 @@ Spark's ``nullValue`` takes a single token.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,18 +81,17 @@ def _list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     return sorted(out)
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    fs, hpath = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(hpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-    finally:
-        stream.close()
-    if line is None:
-        return []
-    return [f.strip('"') for f in line.lstrip("﻿").split(",")]
+def _layouts(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
+    """The different header lines of a folder's files, as fields, each with the files that have it.
+
+    Tasks read the lines; a file's header is the first line of the split that starts the file.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    headers = (lines.filter(F.col("_metadata.file_block_start") == 0).groupBy(F.col("_metadata.file_path").alias("file"))
+               .agg(F.first("value").alias("header")))
+    found = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()
+    return sorted(([field.strip('"') for field in row["header"].lstrip("\ufeff").split(",")], [*map(unquote, row["files"])])
+                  for row in found)
 
 
 def scan_csv_typed(spark: SparkSession, path: str, required=FEED_COLUMNS) -> DataFrame:
@@ -103,26 +104,24 @@ def scan_csv_typed(spark: SparkSession, path: str, required=FEED_COLUMNS) -> Dat
     whole trimmed text is a decimal number.
     """
     files = _list_files(spark, path)
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for f, size in files:
+    if not files:
+        raise FeedReadError(f"{path}: no CSV files")
+    for file, size in files:
         if size == 0:
-            raise FeedReadError(f"{f}: empty file")
-        cols = tuple(_header(spark, f))
-        if not cols:
-            raise FeedReadError(f"{f}: empty file")
+            raise FeedReadError(f"{file}: empty file")
+    layouts = _layouts(spark, path)
+    for cols, group in layouts:
         missing = [c for c in required if c not in cols]
         if missing:
-            raise FeedReadError(f"{f}: missing required columns {missing}")
-        layouts.setdefault(cols, []).append(f)
-    if not layouts:
-        raise FeedReadError(f"{path}: no CSV files")
+            raise FeedReadError(f"{group[0]}: missing required columns {missing}")
     parts = []
-    for cols, group in layouts.items():
+    for cols, group in layouts:
         schema = ", ".join(f"`{c}` string" for c in cols)
         df = (spark.read.options(**_READ_OPTIONS).option("mode", "FAILFAST").option("columnPruning", "false")
               .schema(schema).csv(group))
         parts.append(df.select(*[F.col(c) for c in required],
-                               F.col("_metadata.file_path").alias("_file")))
+                               # the path is encoded: %20 is no number
+                               F.regexp_replace("_metadata.file_path", "%[0-9A-Fa-f]{2}", " ").alias("_file")))
     raw = parts[0]
     for p in parts[1:]:
         raw = raw.unionByName(p)

@@ -34,6 +34,14 @@ def test_typed_scan_reads_and_types(spark):
     assert rows[8]["Date"] is None and rows[8]["Order_ID"] == "008"
 
 
+def test_typed_scan_groups_files_by_their_header(spark):
+    swapped = "Total,Price,Quantity,Region,Product,Date,Order_ID\n"
+    files = {f"batch {i}.csv": HEADER + f"A{i},2025-01-01,Rice,North,1,2,3\n" for i in range(4)}
+    files |= {f"batch {i}.csv": "\ufeff" + swapped + f"3,2,1,North,Rice,2025-01-01,A{i}\n" for i in range(4, 7)}
+    rows = scan_csv_typed(spark, _folder(files)).collect()
+    assert sorted((r["batch_id"], r["Order_ID"], r["Total"]) for r in rows) == [(i, f"A{i}", 3.0) for i in range(7)]
+
+
 def test_typed_scan_distinct_errors(spark):
     with pytest.raises(FeedReadError, match="missing path"):
         scan_csv_typed(spark, "/nonexistent/saleslake/batches")
