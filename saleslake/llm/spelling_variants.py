@@ -6,10 +6,10 @@ pairs are found with pivotal grams:
 1. A word's pairs of neighbouring characters are ordered from rare to frequent. Its gram prefix
    is the first three. Two pairs of it that do not overlap are its pivots, chosen by dynamic
    programming so that they are the rarest such two.
-2. One edit leaves one of two disjoint pivots whole, and with it all characters on one side of
-   it. Of two near words, the pivot of the one whose prefix ends at the rarer gram stands in the
-   prefix of the other. So a pivot, with the start or the end of the word that it closes, is
-   looked up among the same parts at prefix grams of the words of a fitting length.
+2. One edit leaves one of two disjoint pivots whole. Of two near words, the pivot of the one whose
+   prefix ends at the rarer gram stands in the prefix of the other. The edit lies on one side of
+   it, so that the other side and half of this one stay whole, too. A pivot with these parts is
+   looked up among the same parts at prefix grams, in words of a fitting length.
 3. The edit distance of the candidates decides.
 
 Hot groups: occurrences are counted inside tasks before they move, and the lookup is a plain
@@ -106,9 +106,23 @@ def pivots(word: str, prefix: list[int], rank: dict[str, int]) -> list[int]:
     return min(c[-1] for c in [chosen, *(choices for _, choices in ended)] if c[-1])[1]
 
 
-def _parts(word: str, place: int) -> list[str]:
-    """The word up to the end of the gram at ``place``, and from its start on, told apart."""
-    return ["<" + word[:place + GRAM], word[place:] + ">"]
+def whole_parts(word: str, place: int, length: int) -> Iterator[str]:
+    """What an edit outside the gram at ``place`` can leave whole in a word that it makes ``length`` long.
+
+    An edit behind the gram keeps all before it, and either what follows next or the word's end;
+    an edit before the gram likewise. Both words name the same parts.
+    """
+    end = place + GRAM
+    behind = max(0, length - end - EDITS)
+    yield "<" + word[:end + behind // 2]
+    if behind > 1:
+        yield "<" + word[:end] + "|" + word[len(word) - behind + behind // 2:]
+    before = place + length - len(word) - EDITS
+    if before >= -EDITS:
+        before = max(0, before)
+        yield word[place - before // 2:] + ">"
+        if before > 1:
+            yield word[:before - before // 2] + "|" + word[place:] + ">"
 
 
 def near_pairs(words: DataFrame) -> DataFrame:
@@ -124,9 +138,10 @@ def near_pairs(words: DataFrame) -> DataFrame:
             rows = []
             for word in batch.column("word").to_pylist():
                 prefix = gram_prefix(word, rank)
-                rows += [(word, part, len(word), False) for place in prefix for part in _parts(word, place)]
-                rows += [(word, part, length, True) for place in pivots(word, prefix, rank)
-                         for part in _parts(word, place) for length in range(len(word) - EDITS, len(word) + EDITS + 1)]
+                rows += [(word, part, len(word), False) for place in prefix
+                         for part in whole_parts(word, place, len(word))]
+                rows += [(word, part, length, True) for length in range(len(word) - EDITS, len(word) + EDITS + 1)
+                         for place in pivots(word, prefix, rank) for part in whole_parts(word, place, length)]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)],
                                                  schema=pa.schema([("word", pa.string()), ("part", pa.string()),
