@@ -10,9 +10,9 @@ the union. Links are found without comparing all pairs:
    the XOR of their sketches, so its number of ones tells how many they do not share, and tells
    it best for similar sets.
 3. The sets of one band value are read one after another and compared with hubs by their
-   sketches. A set that is not almost equal to a hub becomes one itself. A set is tied to every
-   hub that it may be 60 % alike with: by the triangle inequality of the Jaccard distance, linked
-   sets are then tied to a common hub. Only hubs are held in memory.
+   sketches. A set that is not almost equal to a hub becomes one itself. A set is tied to the hubs
+   that it may be 60 % alike with, one of each group that ties connect already. By the triangle
+   inequality of the Jaccard distance, ties then connect all linked sets. Only hubs are held in memory.
 4. Tied sets form groups, in which full shingle sets confirm the links. Large groups are compared
    in blocks: first each block with itself and with ``GUIDES`` sets that all blocks of the group
    share, then what lies outside the group's largest component with all of the group.
@@ -120,22 +120,32 @@ class Hubs:
 
     def __init__(self) -> None:
         self.n, self.ids, self.sketches = 0, np.zeros(4, np.int64), np.zeros((4, SKETCH_BITS // 64), np.uint64)
+        self.groups = np.zeros(4, np.int64)  # hubs that ties connect already have the same number
 
     def tie(self, set_id: int, sketch: np.ndarray) -> np.ndarray:
-        """The hubs that the set may have a linked set in common with; it becomes one if it must."""
+        """Of the hubs that the set may have a linked set in common with, the first of every group.
+
+        The groups become one. The set becomes a hub of it unless it is almost equal to one.
+        """
         differ = np.bitwise_count(self.sketches[:self.n] ^ sketch).sum(axis=1, dtype=np.int64)
-        found = self.ids[:self.n][differ <= differing_bits(POSSIBLE)]
+        near = np.flatnonzero(differ <= differing_bits(POSSIBLE))
+        groups, first = np.unique(self.groups[near], return_index=True)
+        group = groups[0] if len(groups) else self.n
+        if len(groups) > 1:
+            self.groups[np.isin(self.groups[:self.n], groups).nonzero()] = group
+        found = self.ids[near[first]]
         if not self.n or differ.min() > differing_bits(ALMOST_EQUAL):
             if self.n == len(self.ids):
                 self.ids = np.concatenate([self.ids, self.ids])
                 self.sketches = np.concatenate([self.sketches, self.sketches])
-            self.ids[self.n], self.sketches[self.n] = set_id, sketch
+                self.groups = np.concatenate([self.groups, self.groups])
+            self.ids[self.n], self.sketches[self.n], self.groups[self.n] = set_id, sketch, group
             self.n += 1
         return found
 
 
 def _ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows in order of ``band``, the pairs of a set and a hub."""
+    """Of rows in order of ``band``, pairs of a set and a hub, fewer than there are rows."""
     last, hubs = None, Hubs()
     for batch in batches:
         if not batch.num_rows:
@@ -160,7 +170,8 @@ def _ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def candidate_groups(sets: DataFrame) -> DataFrame:
     """``set_id, group_id`` of those of ``sets(set_id, bands, sketch)`` that may link with another."""
     bands = sets.select(F.explode("bands").alias("band"), "set_id", "sketch")
-    ties = bands.repartition("band").sortWithinPartitions("band").mapInArrow(_ties, "a long, b long")
+    # in order of the sets, so that all bands tend to make the same ones hubs
+    ties = bands.repartition("band").sortWithinPartitions("band", "set_id").mapInArrow(_ties, "a long, b long")
     labels = component_labels(ties)
     return labels.select(F.col("node").alias("set_id"), F.col("label").alias("group_id")).unionByName(
         labels.select(F.col("label").alias("set_id"), F.col("label").alias("group_id")).distinct())
