@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from saleslake.operators import faults, sketches, upsert, validation
 from saleslake.operators.cleaning import clean_sales_frame, format_clean, keep_first, parse_feed, valid_rows
+from saleslake.operators.repair import repair_transactions_frame
 from saleslake.operators.transactions import (REVENUE_SCHEMA, clean_transactions_frame, drop_repeated_lines,
                                               latest_versions, with_recovery)
-from saleslake.plans import anomalies, audits, breakdowns, pipelines, reports
+from saleslake.plans import anomalies, audits, breakdowns, pipelines, purchases, reports
 from saleslake.session import scratch_path, shared_root
 from saleslake.sources.tables import StoredTable
 
@@ -79,6 +80,10 @@ def revenue_anomalies(spark, tables_dir):
     return anomalies.revenue_anomalies_frame(table(spark, tables_dir, "sales_data"))
 
 
+def revenue_growth_drivers(spark, tables_dir):
+    return reports.growth_drivers_frame(table(spark, tables_dir, "sales_data"))
+
+
 def revenue_by_region(spark, tables_dir):
     return breakdowns.revenue_by_region_frame(table(spark, tables_dir, "sales_data"))
 
@@ -148,6 +153,18 @@ def load_transactions(spark, tables_dir):
     return pipelines.run_load_transactions(stored, table(spark, tables_dir, "txn_feed"))
 
 
+def repair_transactions(spark, tables_dir):
+    return repair_transactions_frame(clean_transactions(spark, tables_dir))
+
+
+def products_bought_together(spark, tables_dir):
+    return purchases.bought_together_frame(clean_transactions(spark, tables_dir, ("customer_full_name", "product_name")))
+
+
+def purchase_recommendations(spark, tables_dir):
+    return purchases.recommendations_frame(clean_transactions(spark, tables_dir, ("customer_full_name", "product_name")))
+
+
 def revenue_recovery(spark, tables_dir):
     rows = with_recovery(clean_transactions(spark, tables_dir, AMOUNTS))
     return breakdowns.recovery_measures(rows, ("currency_code",))
@@ -275,6 +292,11 @@ def feed_to_report(spark, tables_dir):
     return reports.revenue_report_frame(stored.read())
 
 
+def load_raw_backlog(spark, tables_dir):
+    result, _ = pipelines.run_load_backlog(stored_table(spark, tables_dir), table(spark, tables_dir, "sales_feed"))
+    return result
+
+
 # --- batches and the keyed loader ---------------------------------------------------------
 
 def dayfirst_date_map(spark, tables_dir):

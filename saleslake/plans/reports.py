@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions.dates import with_possible_dates
-from saleslake.functions.numbers import growth_pct, pct
+from saleslake.functions.numbers import growth_pct, pct, round_ratio
 from saleslake.operators.cleaning import cleaned_total
+from saleslake.session import saved
 
 MONEY = "decimal(38,2)"
 
@@ -197,3 +198,47 @@ def revenue_cube_frame(sales: DataFrame) -> DataFrame:
     cube = periods.groupingSets([[*keys, region, product], [*keys, region], [*keys, product], keys],
                                 *keys, region, product)
     return cube.agg(F.sum("orders").alias("orders"), F.sum("units").alias("units"), F.sum("revenue").cast(MONEY).alias("revenue"))
+
+
+def growth_drivers_frame(sales: DataFrame) -> DataFrame:
+    """Each month's change in revenue split into volume, price and product mix, newest first.
+
+    Volume: what the previous month's revenue would have grown by with its units alone. Price: this
+    month's units times the change of their product's average price, over products sold in both
+    months. Mix is the rest. Quotients are split into whole cents and 18 further digits, so that
+    their sum is rounded once.
+    """
+    monthly = sales.groupBy(month_of("order_date").alias("reporting_month"), "product").agg(
+        F.sum("total").cast(MONEY).alias("revenue"), F.sum("quantity").cast("long").alias("units"))
+    monthly = saved(monthly, "monthly-products")
+    w = Window.orderBy("reporting_month")  # one row per month
+    months = (monthly.groupBy("reporting_month").agg(F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("units").alias("units"))
+              .select("reporting_month", "revenue", "units", F.row_number().over(w).alias("month_no"),
+                      F.lag("revenue").over(w).alias("previous_revenue"), F.lag("units").over(w).alias("previous_units")))
+
+    before = Window.partitionBy("product").orderBy("month_no")
+    cents, units = (F.col("revenue") * 100).cast("decimal(19,0)"), F.col("units").cast("decimal(19,0)")
+    sold = (monthly.join(months.select("reporting_month", "month_no"), "reporting_month")
+            .select("reporting_month", "product", "month_no", cents.alias("cents"), units.alias("units"))
+            .withColumn("was", F.lag(F.struct("month_no", "cents", "units")).over(before))
+            .filter("was.month_no = month_no - 1 and units > 0 and was.units > 0"))
+    # units x (price - previous price) = cents - units x previous cents / previous units
+    worth, by = F.col("units") * F.col("was.cents"), F.col("was.units")
+    rest = (worth % by).cast("decimal(19,0)")
+    digits = rest * F.lit(10 ** 18).cast("decimal(19,0)")
+    prices = sold.groupBy("reporting_month").agg(
+        F.sum(F.col("cents") - ((worth - worth % by) / by).cast("decimal(38,0)")).cast("decimal(38,0)").alias("whole"),
+        F.sum(((digits - digits % by) / by).cast("decimal(20,0)")).cast("decimal(38,0)").alias("part"))
+    exact = (F.col("whole").cast("decimal(38,12)")
+             - F.round(F.col("part").cast("decimal(38,0)") / F.lit(10 ** 6), 0).cast("decimal(26,0)") / F.lit(10 ** 12))
+    price = (F.round(exact, 0) / 100).cast(MONEY)
+
+    grown = F.col("units") - F.col("previous_units")
+    known = F.col("previous_units") > 0
+    out = (months.filter("month_no > 1").join(prices.select("reporting_month", price.alias("price")), "reporting_month", "left")
+           .withColumn("revenue_change", (F.col("revenue") - F.col("previous_revenue")).cast(MONEY))
+           .withColumn("volume_effect", F.when(known, round_ratio(F.col("previous_revenue") * grown, "previous_units")))
+           .withColumn("price_effect", F.when(known, F.coalesce("price", F.lit(0).cast(MONEY)))))
+    mix = (F.col("revenue_change") - F.col("volume_effect") - F.col("price_effect")).cast(MONEY)
+    return newest_first(out.select("reporting_month", "revenue_change", F.col("volume_effect").cast(MONEY).alias("volume_effect"),
+                                   "price_effect", mix.alias("mix_effect")))
