@@ -49,23 +49,28 @@ def bought_together_frame(clean: DataFrame) -> DataFrame:
             .orderBy("product_a", "product_b"))
 
 
-def recommendations_frame(clean: DataFrame, n: int = 3) -> DataFrame:
+def recommendations_frame(clean: DataFrame, n: int = 3, related: int = 20) -> DataFrame:
     """The ``n`` products each customer has not bought but most likely will, best first.
 
-    A product's score is the mean, over the products the customer has, of the share of their
-    buyers who also bought it. Ties go to the product with more buyers, then to the smaller name.
-    Customers who bought the whole catalogue, or nothing that others combine, have no row.
+    Each product suggests the ``related`` products that the largest share of its buyers also
+    bought. A suggestion's score is the mean of these shares over the products the customer has,
+    0 where one does not suggest it. Ties go to the product with more buyers, then to the smaller
+    name. Customers whose products suggest nothing new have no row.
     """
     owners = saved(customer_baskets(clean), "customer-baskets")
-    baskets = saved(owners.groupBy("basket").agg(F.count(F.lit(1)).alias("customers")), "baskets")
+    baskets = saved(owners.groupBy("basket").agg(F.count(F.lit(1)).alias("customers"))
+                    .withColumn("basket_no", F.monotonically_increasing_id()), "baskets")
     pairs, _ = pair_counts(baskets)
-    share = F.col("buyers_both") / F.col("buyers_a")
-    likely = (baskets.select("basket", F.explode("basket").alias("product_a"))
-              .join(pairs.select("product_a", "product_b", "buyers_b", share.alias("share")), "product_a")
-              .filter(~F.array_contains("basket", F.col("product_b")))
-              .groupBy("basket", "product_b", "buyers_b")
-              .agg(F.round(F.sum("share") / F.size("basket"), 9).alias("score")))
-    best = Window.partitionBy("basket").orderBy(F.desc("score"), F.desc("buyers_b"), "product_b")
+    closest = Window.partitionBy("product_a").orderBy(F.desc("share"), F.desc("buyers_b"), "product_b")
+    suggested = (pairs.withColumn("share", F.col("buyers_both") / F.col("buyers_a"))
+                 .withColumn("place", F.row_number().over(closest)).filter(F.col("place") <= related)
+                 .select("product_a", "product_b", "buyers_b", "share"))
+    likely = (baskets.select("basket_no", "basket", F.explode("basket").alias("product_a"))
+              .join(suggested, "product_a").filter(~F.array_contains("basket", F.col("product_b")))
+              .select("basket_no", "product_b", "buyers_b", (F.col("share") / F.size("basket")).alias("share"))
+              .groupBy("basket_no", "product_b", "buyers_b").agg(F.round(F.sum("share"), 9).alias("score")))
+    best = Window.partitionBy("basket_no").orderBy(F.desc("score"), F.desc("buyers_b"), "product_b")
     ranked = likely.withColumn("position", F.row_number().over(best)).filter(F.col("position") <= n)
-    return (owners.join(ranked, "basket")
+    of_basket = ranked.join(baskets, "basket_no").select("basket", "position", "product_b", "score")
+    return (owners.join(of_basket, "basket")
             .select("customer_full_name", "position", F.col("product_b").alias("product_name"), "score"))
