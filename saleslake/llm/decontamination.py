@@ -6,8 +6,9 @@ a passage by up to ``n // 6`` inserted, deleted or replaced words. Cut into one
 than that, any such passage holds at least one piece unchanged, so exact hits of the pieces
 find every candidate; Myers' bit-parallel edit distance over words then decides.
 
-Nulls and edges: null or empty texts match nothing. Items of fewer than ``MIN_ITEM_WORDS``
-words are too general to mark a document and are not searched. Repeated items and documents
+Nulls and edges: null or empty texts match nothing. Short items are found exactly, down to a
+single word; ``min_item_words`` leaves them out where they are too general to mark a document,
+as :func:`uncontaminated` does when it removes documents. Repeated items and documents
 each report their own rows. An empty table on either side gives an empty result. Other
 columns are not looked at.
 """
@@ -15,17 +16,20 @@ columns are not looked at.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.llm.batches import by_size, texts
-from saleslake.llm.tables import joinable, read_table
+from saleslake.llm.tables import read_table, with_ids
 from saleslake.session import saved
 
-MIN_ITEM_WORDS = 5
+#: Items of fewer words are too general to remove a document for.
+TELLING_WORDS = 5
 WORDS_PER_EDIT = 6
 #: Items sent to the tasks at once; a larger benchmark takes more passes over the documents.
 ITEMS_PER_PASS = 20_000
@@ -92,7 +96,8 @@ def item_matches(items: list[tuple[int, list[str]]], schema: pa.Schema):
             for key, text in zip(batch.column("doc_id").to_pylist(), texts(batch, "text")):
                 words = words_of(text)
                 line = f" {' '.join(words)} "
-                places = {(k, line.count(" ", 0, end + 1 - len(seed)) - start)
+                spaces = list(accumulate((len(word) + 1 for word in words), initial=0))
+                places = {(k, bisect_left(spaces, end + 1 - len(seed)) - start)
                           for end, (seed, hits) in finder.iter(line) for k, start in hits}
                 found += [(key, *leak) for leak in verified(items, words, places)]
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in found], schema=schema)
@@ -115,7 +120,7 @@ def verified(items, words: list[str], places: set[tuple[int, int]]) -> list[tupl
     return sorted(leaks.values(), key=lambda leak: leak[1:])
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def leaks(docs: DataFrame, benchmark: DataFrame, min_item_words: int = 1) -> DataFrame:
     """``doc_id`` and every place where a benchmark item stands in the document.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.
@@ -130,15 +135,15 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for k in range(passes):
         part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k) if passes > 1 else items
         words = [(r["item_id"], words_of(r["text"])) for r in part.collect()]
-        words = [x for x in words if len(x[1]) >= MIN_ITEM_WORDS]
+        words = [x for x in words if len(x[1]) >= max(1, min_item_words)]
         found = found.unionByName(slim.mapInArrow(item_matches(words, schema), empty.schema))
     return found
 
 
-def uncontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose document holds no benchmark item."""
-    leaked = saved(leaks(docs, benchmark).select(F.col("doc_id").alias("_leaked")).distinct(), "leaked-ids")
-    return docs.join(joinable(leaked), docs["doc_id"].eqNullSafe(F.col("_leaked")), "left_anti")
+def uncontaminated(docs: DataFrame, benchmark: DataFrame, min_item_words: int = TELLING_WORDS) -> DataFrame:
+    """The rows of ``docs`` whose document holds no benchmark item of at least ``min_item_words`` words."""
+    leaked = leaks(docs, benchmark, min_item_words).select("doc_id").distinct()
+    return with_ids(docs, saved(leaked, "leaked-ids"), "left_anti")
 
 
 def find_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

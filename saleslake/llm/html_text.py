@@ -43,8 +43,10 @@ FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:nav\w*|menu\w*|breadcrumbs?|header|masthead|footer|side-?bar\w*|ads?|advert\w*|banner|sponsor\w*|"
     r"promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|related|comments?|"
     r"replies|disqus|search|login|signup|complementary|contentinfo|navigation)(?=$|[\s_-])", re.I)
-#: Elements that hold the content whatever their classes and ids say.
-CONTENT = frozenset("html body article main".split())
+#: Elements that hold the content, or a heading of it, whatever their classes and ids say.
+CONTENT = frozenset("html body article main h1 h2 h3 h4 h5 h6".split())
+#: Names of a page's head that also mark the head of an article's section.
+SECTION_HEAD = re.compile(r"header|masthead", re.I)
 MAIN = re.compile(r"^(?:article|main)\b|(?:^|\s)main(?:\s|$)", re.I)
 
 
@@ -105,9 +107,12 @@ def template(pages: list[list[str]]) -> set[str]:
     return shared
 
 
-def named_furniture(element: str) -> bool:
-    """Whether the element's classes, id or role call it page furniture."""
+def named_furniture(element: str, inside: bool = False) -> bool:
+    """Whether the element's classes, id or role call it page furniture; a header ``inside`` an
+    article belongs to it."""
     name, _, label = element.partition(" ")
+    if inside:
+        label = SECTION_HEAD.sub("", label)
     return name not in CONTENT and bool(FURNITURE_NAMES.search(label))
 
 
@@ -118,7 +123,7 @@ def is_furniture(path: tuple[int, ...], tags: list[str], around: tuple[int, ...]
     inside = False
     for i in path:
         name = tags[i].split(" ", 1)[0]
-        if name in FURNITURE or i not in around and named_furniture(tags[i]) or name == "header" and not inside:
+        if name in FURNITURE or i not in around and named_furniture(tags[i], inside) or name == "header" and not inside:
             return True
         inside |= bool(MAIN.search(tags[i]))
     return False

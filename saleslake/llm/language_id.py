@@ -5,8 +5,8 @@ give every language its own piece probabilities. A word's probability in a langu
 sum over all ways to cut it into pieces, which a forward pass over its characters computes.
 A text gets the language under which its words are most probable together.
 
-Only letters count: words are lower-cased runs of letters, and runs of over 32 are scored in
-parts of 32. Nulls: a null text or one without letters is ``und`` with score 0. Rows without a
+Only letters count: words are lower-cased runs of letters with the marks that belong to them,
+such as vowel signs, and a run of any length is one word. Nulls: a null text or one without letters is ``und`` with score 0. Rows without a
 language are not learned from. If nothing can be learned, every text is ``und``. Repeated
 rows are predicted alike. An empty table gives an empty result. Other columns are not looked at.
 """
@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,13 +30,20 @@ from saleslake.llm.tables import read_table
 #: At most about this many labelled texts of each language are learned from.
 TEXTS_PER_LANGUAGE = 3000
 VOCABULARY_FILE = "piece_bpe_32k.model"
-LETTERS = re.compile(r"[^\W\d_]+")
-LONGEST_WORD = 32
+LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
+ASCII_LETTERS = re.compile("[a-z]+")
+#: Longer words are scored one by one, not together with all words of their length.
+LONG_WORD = 32
 SMOOTHING = 0.1
 #: Probability of a single character that is not a piece.
 UNKNOWN = 1e-7
 
 
+def words_of(text: str) -> list[str]:
+    text = text.lower()
+    return (ASCII_LETTERS if text.isascii() else LETTERS).findall(text)
+
+
 def vocabulary(path: str) -> list[str]:
     """The pieces of a sentencepiece model file; a word begins with the mark U+2581."""
     import sentencepiece
@@ -53,7 +61,7 @@ def piece_counts(labelled: DataFrame, path: str) -> DataFrame:
         for batch in by_size(batches, "text"):
             seen: Counter = Counter()
             for lang, text in zip(batch.column("lang").to_pylist(), texts(batch, "text")):
-                seen.update((lang, piece) for piece in model.encode(" ".join(LETTERS.findall(text.lower()))))
+                seen.update((lang, piece) for piece in model.encode(" ".join(words_of(text))))
             keys = list(seen)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.int32()),
@@ -83,7 +91,8 @@ class WordModel:
 
     def __init__(self, pieces: list[str], probabilities: np.ndarray):
         usable = [i for i, p in enumerate(pieces) if not (p.startswith("<") and p.endswith(">")) or len(p) == 1]
-        self.longest = min(LONGEST_WORD, max((len(pieces[i]) for i in usable), default=1))
+        self.longest = max((len(pieces[i]) for i in usable), default=1)
+        self.of_piece = {pieces[i]: probabilities[:, i] for i in usable}
         keys = np.array([self.key(np.array([[ord(c) for c in pieces[i]]], np.uint64))[0] for i in usable], np.uint64)
         order = np.argsort(keys)
         self.keys = keys[order]
@@ -113,11 +122,14 @@ class WordModel:
         return row
 
     def score(self, words: list[str]) -> np.ndarray:
-        """One row per word of at most ``LONGEST_WORD`` letters, one column per language."""
+        """One row per word, one column per language."""
         result = np.empty((len(words), self.probabilities.shape[1]))
         lengths = np.array([len(w) for w in words])
         for length in np.unique(lengths):
             of_length = np.flatnonzero(lengths == length)
+            if length > LONG_WORD:
+                result[of_length] = [self.score_long(words[i]) for i in of_length]
+                continue
             chars = np.frombuffer("".join("▁" + words[i] for i in of_length).encode("utf-32-le"), np.uint32)
             result[of_length] = self.forward(chars.reshape(-1, length + 1).astype(np.uint64))
         return result
@@ -140,6 +152,28 @@ class WordModel:
         return np.log(reached[length])
 
 
+    def score_long(self, word: str) -> np.ndarray:
+        """The same sum for a word of any length.
+
+        Only the places that a piece can reach are held, relative to a place passed before,
+        whose logarithms are kept, so that no probability becomes too small.
+        """
+        chars, size = "▁" + word, self.longest + 1
+        reached, passed = np.zeros((size, self.probabilities.shape[1])), 0.0
+        reached[0] = 1
+        for i in range(len(chars)):
+            if i % 16 == 15:
+                passed = passed + np.log(reached[i % size])
+                reached /= reached[i % size].copy()
+            here = reached[i % size].copy()
+            reached[i % size] = 0
+            for end in range(i + 1, min(len(chars), i + self.longest) + 1):
+                if (piece := self.of_piece.get(chars[i:end])) is not None:
+                    reached[end % size] += here * piece
+            reached[(i + 1) % size] += here * UNKNOWN
+        return passed + np.log(reached[len(chars) % size])
+
+
 def held_out(key: Column) -> Column:
     """Every fourth id by checksum is kept from learning, to measure accuracy on."""
     return F.crc32(key.cast("string").cast("binary")) % 4 == 2
@@ -156,9 +190,7 @@ def predict(docs: DataFrame, languages: list[str], probabilities: np.ndarray, pa
         for batch in by_size(batches, "text"):
             words, counts = [], []
             for text in texts(batch, "text"):
-                own = LETTERS.findall(text.lower())
-                if own and max(map(len, own)) > LONGEST_WORD:
-                    own = [w[k:k + LONGEST_WORD] for w in own for k in range(0, len(w), LONGEST_WORD)]
+                own = words_of(text)
                 words += own
                 counts.append(len(own))
             names, scores = ["und"] * len(counts), np.zeros(len(counts))

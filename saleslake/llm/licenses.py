@@ -3,7 +3,8 @@
 Phrases are counted wherever their words stand in a row. Notices are searched with up to one
 error in ``CHARS_PER_ERROR`` characters: cut into one piece more than the errors allowed, a
 damaged notice still holds one piece unchanged, so exact hits of the pieces give the
-candidate places, and bounded-error matching there confirms them and reports spans.
+candidate places, and bounded-error matching there confirms them and reports spans. A notice
+may be wrapped over lines, also over those of a comment in source code.
 
 Nulls: a null text counts as empty. Repeated rows are scanned each on its own. An empty table
 gives an empty result. Other columns are not looked at.
@@ -12,6 +13,7 @@ gives an empty result. Other columns are not looked at.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,6 +41,8 @@ NOTICES = {
 CHARS_PER_ERROR = 12
 IS_WORD = np.array([b >= 0x80 or bytes([b]).isalnum() for b in range(256)])
 WORD = rb"0-9a-z\x80-\xff"
+#: White space between words, with the comment signs that begin a line.
+BREAK = re.compile(rb"\s*\n\s*(?:(?:[*#;%!>|]+|//+|--+)[ \t]+)*|[ \t]{2,}|\t")
 SCHEMA = T.StructType([
     T.StructField("n_words", T.LongType()), T.StructField("n_base", T.LongType()),
     T.StructField("first_word", T.LongType()), T.StructField("last_word", T.LongType()),
@@ -64,6 +68,16 @@ def hits(data: bytes, seed: bytes) -> Iterator[int]:
         at = data.find(seed, at + 1)
 
 
+def original_place(text: bytes, places: list[int]) -> list[int]:
+    """Where ``places`` of the text with single spaces for breaks stand in ``text``."""
+    ends, shifts, shift = [0], [0], 0
+    for m in BREAK.finditer(text):
+        shift += m.end() - m.start() - 1
+        ends.append(m.end() - shift)
+        shifts.append(shift)
+    return [at + shifts[bisect_right(ends, at) - 1] for at in places]
+
+
 class Scanner:
     def __init__(self):
         import regex
@@ -88,7 +102,7 @@ class Scanner:
             low = max(0, at - slack)
             if match := pattern.search(text[low:at + len(notice) + slack]):
                 start, end = match.span()
-                found[label, low + start, low + end] = sum(match.fuzzy_counts)
+                found[label, low + start, low + end] = sum(match.fuzzy_counts)  # of the text without breaks
         return [(*span, errors) for span, errors in sorted(found.items())]
 
     def rows(self, data: np.ndarray, starts: np.ndarray) -> list[dict]:
@@ -100,12 +114,14 @@ class Scanner:
         begins[inner] = word[inner]
         before = np.concatenate([[0], np.cumsum(begins)])
         lower = data.tobytes().lower()
+        folded = [BREAK.sub(b" ", lower[a:b]) for a, b in zip(starts[:-1], starts[1:])]
+        line, folds = b"".join(folded), np.concatenate([[0], np.cumsum([len(text) for text in folded], dtype=np.int64)])
         candidates: dict[int, list[tuple[int, int]]] = {}
         for k, (_, notice, _) in enumerate(self.notices):
             for offset, seed in seeds(notice):
-                for at in hits(lower, seed):
-                    doc = int(np.searchsorted(starts, at, side="right")) - 1
-                    candidates.setdefault(doc, []).append((k, at - offset - int(starts[doc])))
+                for at in hits(line, seed):
+                    doc = int(np.searchsorted(folds, at, side="right")) - 1
+                    candidates.setdefault(doc, []).append((k, at - offset - int(folds[doc])))
         licensed = {int(np.searchsorted(starts, at, side="right")) - 1 for at in hits(lower, b"license")}
         rows = [{"n_words": int(n), "n_base": 0, "base_labels": "", "labels": "", "score": 0.0, "notices": []}
                 for n in before[starts[1:]] - before[starts[:-1]]]
@@ -113,16 +129,18 @@ class Scanner:
             low, high = int(starts[doc]), int(starts[doc + 1])
             text = lower[low:high]
             base = self.base(text)
-            near = self.near(text, candidates.get(doc, []))
+            near = self.near(folded[doc], candidates.get(doc, []))
             places = [int(before[low + at] - before[low]) for at, _ in base]
             labels = {label for _, label in base}
             likeness = [1 - errors / max(1, end - start) for _, start, end, errors in near]
+            spans = original_place(text, [at for _, *span, _ in near for at in span]) if near else []
             rows[doc] |= {
                 "n_base": len(base), "first_word": min(places, default=None), "last_word": max(places, default=None),
                 "base_labels": ",".join(sorted(labels)),
                 "labels": ",".join(sorted(labels | {label for label, *_ in near})),
                 "score": 1.0 if base else max([0.0, *likeness]),
-                "notices": [dict(zip(("label", "first_byte", "end_byte", "errors"), x)) for x in near],
+                "notices": [{"label": label, "first_byte": a, "end_byte": b, "errors": errors}
+                            for (label, *_, errors), a, b in zip(near, spans[::2], spans[1::2])],
             }
         return rows
 

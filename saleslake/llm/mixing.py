@@ -16,9 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from saleslake.llm.tables import joinable, numbered, read_table, word_count
+from saleslake.llm.tables import joinable, numbered, read_table, unused, word_count
 from saleslake.session import saved
 
+#: Random offsets tried per source.
+OFFSETS = 16
 WEIGHTS = (5.0, 2.0, 1.0)
 
 
@@ -59,13 +61,19 @@ def copies(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str
              .withColumn("_rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size"))
                          .otherwise(F.lit(0.0))))
     rows = numbered(rated, ["size", "doc_id"], key="source_no", name="mix-order")
-    offset = F.pmod(F.xxhash64(F.lit(seed), "source_no"), F.lit(1 << 20)) / F.lit(float(1 << 20))
 
-    def crossed(upto: Column) -> Column:
-        return F.floor(upto * F.col("_rate") + offset)
+    def drawn(offset: Column) -> Column:
+        crossed = [F.floor(upto * F.col("_rate") + offset) for upto in (F.col("pos"), F.col("pos") + 1)]
+        return (crossed[1] - crossed[0]).cast("long")
 
-    return rows.select("doc_id", "size", "source_size", "target",
-                       (crossed(F.col("pos") + 1) - crossed(F.col("pos"))).cast("long").alias("copies"))
+    # a source's few longest rows can move its total far; of some random offsets, take the nearest to the target
+    offsets = [F.pmod(F.xxhash64(F.lit(seed + k), "source_no"), F.lit(1 << 20)) / F.lit(float(1 << 20)) for k in range(OFFSETS)]
+    totals = rows.groupBy("source_no", "target").agg(*[F.sum(drawn(o) * F.col("size")).alias(f"_{k}") for k, o in enumerate(offsets)])
+    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"_{k}") - F.col("target")).alias("off"), F.lit(k).alias("k"), o.alias("offset"))
+                                    for k, o in enumerate(offsets)]))
+    chosen = saved(totals.select("source_no", nearest["offset"].alias("_offset")), "mix-offsets")
+    return (rows.join(joinable(chosen), "source_no")
+            .select("doc_id", "size", "source_size", "target", drawn(F.col("_offset")).alias("copies")))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
@@ -73,10 +81,11 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     Rows that share an id, also a null one, are each taken as often as the most drawn of them.
     """
-    drawn = saved(copies(docs).filter("copies > 0").groupBy(F.col("doc_id").alias("_mix_id"))
-                  .agg(F.max("copies").alias("_mix_copies")), "mix-copies")
-    return (docs.join(joinable(drawn), docs["doc_id"].eqNullSafe(F.col("_mix_id")))
-            .withColumn("_mix_no", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_mix_copies"))))
+    own, times, number = (unused(docs, name) for name in ("_id", "_copies", "_number"))
+    drawn = saved(copies(docs).filter("copies > 0").groupBy(F.col("doc_id").alias(own))
+                  .agg(F.max("copies").alias(times)), "mix-copies")
+    return (docs.join(joinable(drawn), docs["doc_id"].eqNullSafe(F.col(own)))
+            .withColumn(number, F.explode(F.sequence(F.lit(1).cast("long"), F.col(times))))
             .select(*docs.columns))
 
 

@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslake.llm.tables import WORD, joinable, let, read_table
+from saleslake.llm.tables import WORD, let, read_table, with_ids
 from saleslake.session import saved
 
 MIN_WORDS = 20
@@ -150,9 +150,8 @@ def judged(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep. Rows that share an id go if one of them does."""
-    ids = saved(judged(docs).groupBy(F.col("doc_id").alias("_kept_id")).agg(F.min("kept").alias("_kept"))
-                .filter("_kept").select("_kept_id"), "good-ids")
-    return docs.join(joinable(ids), docs["doc_id"].eqNullSafe(F.col("_kept_id")), "left_semi")
+    ids = judged(docs).groupBy("doc_id").agg(F.min("kept").alias("kept")).filter("kept").select("doc_id")
+    return with_ids(docs, saved(ids, "good-ids"))
 
 
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,6 +53,21 @@ def numbered(df: DataFrame, order: list[str], key: str | None = None, value: str
             .drop("_part", "_row", "_before", "_n0", "_sum0"))
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def with_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id``, null included, stands in the saved ``ids``; with
+    ``left_anti`` the others."""
+    own = unused(docs, "_id")
+    return docs.join(joinable(ids.select(F.col("doc_id").alias(own))), docs["doc_id"].eqNullSafe(F.col(own)), how)
+
+
 def joinable(rows: DataFrame) -> DataFrame:
     """Short saved ``rows`` to join large texts with: sent to every executor if their counted
     number allows it, so that the texts need not move; else joined by shuffling both sides."""

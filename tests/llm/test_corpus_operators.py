@@ -5,7 +5,7 @@ import random
 import re
 from collections import Counter
 
-from saleslake.llm import decontamination, html_text, licenses, mixing, quality, sharding
+from saleslake.llm import decontamination, html_text, licenses, mixing, near_duplicates, quality, sharding
 
 WORD = r"[^\x20\x09-\x0D]+"
 ROWS = [(1, "One two three. " * 12, "b"), (2, None, None), (3, "", "a"), (4, "x " * 30, "b"), (4, "x " * 30, "b"),
@@ -74,8 +74,10 @@ def test_edit_distance_and_leaks(spark):
     item = " ".join(f"word{i}" for i in range(20))
     rows = [(1, f"Before. {item.upper()}!", None), (2, item.replace("word7 ", "other "), None), (3, item[:60], None), (4, None, None)]
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "word1")], "item_id long, text string")
-    found = decontamination.leaks(documents(spark, rows), benchmark).collect()
+    found = decontamination.leaks(documents(spark, rows), benchmark, min_item_words=5).collect()
     assert sorted((r["doc_id"], r["item_id"], r["first_word"], r["edits"]) for r in found) == [(1, 7, 1, 0), (2, 7, 0, 1)]
+    found = decontamination.leaks(documents(spark, rows), benchmark).filter("item_id = 9").collect()
+    assert sorted((r["doc_id"], r["first_word"], r["edits"]) for r in found) == [(1, 2, 0), (2, 1, 0), (3, 1, 0)]
 
 
 def test_leaks_of_short_items_and_late_pieces(spark):
@@ -91,7 +93,7 @@ def test_leaks_in_scripts_without_spaces(spark):
     item = "地球绕着太阳转一圈需要多少天"
     rows = [(1, f"问题:{item}?答案很长。", None), (2, item.replace("太", "月"), None), (3, "太阳很大。", None), (4, "Él " + item[:5], None)]
     benchmark = spark.createDataFrame([(1, item), (2, "太阳")], "item_id long, text string")
-    found = decontamination.leaks(documents(spark, rows), benchmark).collect()
+    found = decontamination.leaks(documents(spark, rows), benchmark, min_item_words=5).collect()
     assert sorted((r["doc_id"], r["item_id"], r["first_word"], r["edits"]) for r in found) == [(1, 1, 2, 0), (2, 1, 0, 1)]
 
 
@@ -104,6 +106,35 @@ def test_licenses(spark):
     assert found[5]["labels"] == ""  # three errors, one more than a notice of this length may have
 
 
+def test_wrapped_licenses(spark):
+    notice = "Permission is hereby granted, free of charge, to any person obtaining a copy"
+    wrapped = "é x\n/*\n * " + notice.replace("free of", "free\n *\t of").replace("person ", "person\r\n *  ") + "\n */"
+    rows = [(1, wrapped, None), (2, "# Released under\n#   the MIT\n# Licence", None), (3, "to any\n\n", None), (4, "  * person", None)]
+    found = {r["doc_id"]: r for r in licenses.scan(documents(spark, rows)).collect()}
+    assert [found[k]["labels"] for k in (1, 2, 3, 4)] == ["mit", "mit", "", ""]
+    (span,) = found[1]["notices"]
+    assert wrapped.encode()[span["first_byte"]:span["end_byte"]].decode() == wrapped[wrapped.index("Perm"):wrapped.index("\n */")]
+    assert span["errors"] == 0
+
+
+def test_columns_with_the_names_of_the_work(spark):
+    names = ["_id", "_ID_", "_copies", "_number", "_kept", "_first", "removed_lines"]
+    docs = documents(spark)
+    for name in names:
+        docs = docs.withColumn(name, docs["doc_id"])
+    benchmark = spark.createDataFrame([(1, "one two three one two three")], "item_id long, text string")
+    for kept in (quality.good_documents(docs), near_duplicates.one_per_cluster(docs), mixing.mixed_documents(docs),
+                 decontamination.uncontaminated(docs, benchmark)):
+        assert kept.columns == docs.columns
+        assert all(r["_first"] == r["doc_id"] for r in kept.collect())
+
+
+def test_headings_of_an_article_stay():
+    page = ("<div class=header>Site</div><article><h2 id='related-work'>Related work</h2><p>a<h2 id=search>Search</h2>"
+            "<div class='section-header'><h2>Intro</h2></div><p>b<div class=related><h3>Next</h3></div></article>")
+    assert html_text.main_texts([page]) == ["Related work a Search Intro b"]
+
+
 def test_page_text():
     page = ("<nav><a>Menu</a></nav><div class='ad'>Buy</div><article><h1>A &amp; B</h1><p>one<br>t<b>wo</b>\n x"
             "<p>end</p><div class=comments>Nice</div></article><footer>f</footer><script>'<p>'</script>")
