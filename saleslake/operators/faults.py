@@ -8,6 +8,8 @@ independent of each other.
 from __future__ import annotations
 
 import logging
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,6 +40,16 @@ SAMPLE_COUNTS = {
     "revenue_free": 5,
     "price_unknown": 5,
 }
+# The defects that hit each column.
+COLUMN_DEFECTS = {
+    "transaction_id": ("transaction_id_null",),
+    "customer_full_name": ("customer_blank",),
+    "transaction_timestamp": ("timestamp_dayfirst",),
+    "product_name": ("product_lower", "product_upper"),
+    "customer_country": ("country_padded",),
+    "revenue": ("revenue_na", "revenue_free"),
+    "unit_price": ("price_unknown",),
+}
 SAMPLE_RATES = {"timestamp_dayfirst": 0.05, "product_lower": 0.10, "product_upper": 0.09,
                 "country_padded": 0.10}
 
@@ -52,7 +64,7 @@ def sample_rows(df: DataFrame, n: int = 200, seed: int = 42, key: str = "transac
     return df.withColumn("_u", u).orderBy("_u", key).limit(n).drop("_u")
 
 
-def _apply(df: DataFrame, hit: dict) -> DataFrame:
+def _apply(df: DataFrame, hit: dict, kept: tuple = ()) -> DataFrame:
     """Apply defects given boolean hit columns (computed on the typed source)."""
     pad = F.lit("  ")
     return df.select(
@@ -71,24 +83,36 @@ def _apply(df: DataFrame, hit: dict) -> DataFrame:
         "quantity", "discount_amount", "tax_amount", "shipping_amount",
         F.when(hit["revenue_na"], F.lit("#N/A")).when(hit["revenue_free"], F.lit("FREE"))
         .otherwise(F.col("revenue")).alias("revenue"),
+        *kept,
     )
 
 
-def _hits_to_text(df: DataFrame, columns, hit: dict) -> DataFrame:
-    """Render the source as text next to its defect flags, then apply the defects."""
-    flagged = df.select(*[F.col(c) for c in columns],
+def _hits_to_text(df: DataFrame, columns, hit: dict, traced: bool = False) -> DataFrame:
+    """Render the source as text next to its defect flags, then apply the defects.
+
+    If ``traced``, ``original`` has the source row and ``damaged`` the names of its columns that were hit.
+    """
+    kept = ("original", "damaged") if traced else ()
+    if traced:
+        hit_columns = [F.when(reduce(or_, [hit[d] for d in defects]), F.lit(c)) for c, defects in COLUMN_DEFECTS.items()]
+        df = df.withColumns({"original": F.struct(*columns), "damaged": F.array_compact(F.array(*hit_columns))})
+    flagged = df.select(*[F.col(c) for c in columns], *kept,
                         *[h.alias(f"_hit_{k}") for k, h in hit.items()],
                         F.date_format("transaction_timestamp", "dd/MM/yyyy").alias("_ts_dayfirst"))
     rendered = flagged.select(
         *[(F.date_format(c, "yyyy-MM-dd HH:mm:ss") if c == "transaction_timestamp"
            else F.col(c).cast("string")).alias(c) for c in TXN_COLUMNS],
-        *[F.col(f"_hit_{k}") for k in hit], "_ts_dayfirst")
-    return _apply(rendered, {k: F.col(f"_hit_{k}") for k in hit})
+        *[F.col(f"_hit_{k}") for k in hit], "_ts_dayfirst", *kept)
+    return _apply(rendered, {k: F.col(f"_hit_{k}") for k in hit}, kept)
 
 
 def inject_faults_frame(df: DataFrame, seed: int = 42, rates: dict | None = None,
-                        key: str = "transaction_id") -> DataFrame:
-    """Each defect hits each row independently at its rate (one salt per column)."""
+                        key: str = "transaction_id", traced: bool = False) -> DataFrame:
+    """Each defect hits each row independently at its rate (one salt per column).
+
+    With ``traced``, every damaged row also carries its ``original`` and the names of its
+    ``damaged`` columns.
+    """
     r = {**DEFAULT_RATES, **(rates or {})}
 
     def u(salt):
@@ -105,7 +129,7 @@ def inject_faults_frame(df: DataFrame, seed: int = 42, rates: dict | None = None
         "revenue_free": u("revenue") < r["revenue_na"] + r["revenue_free"],
         "price_unknown": u("unit_price") < r["price_unknown"],
     }
-    return _hits_to_text(df, df.columns, hit)
+    return _hits_to_text(df, df.columns, hit, traced)
 
 
 def corrupt_sample_frame(df: DataFrame, n: int = 200, seed: int = 42, key: str = "transaction_id") -> DataFrame:

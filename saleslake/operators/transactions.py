@@ -71,21 +71,26 @@ def clean_transactions_frame(txn: DataFrame, restore_names: bool = True,
     """
     if columns:
         return _clean_columns(txn, columns, restore_names)
-    lines = drop_repeated_lines(txn)
+    lines = drop_repeated_lines(txn).withColumn("src_line", F.col("src_line").cast("long"))
+    return clean_lines(lines, POSITION, restore_names)
+
+
+def clean_lines(lines: DataFrame, kept: tuple[str, ...], restore_names: bool = True) -> DataFrame:
+    """Every one of ``lines`` cleaned, repeated ones included, with its ``kept`` columns unchanged."""
     rows = with_resolved_date(lines, na_to_null("transaction_timestamp"), "_ts", dayfirst=True, keep_time=True)
     cleaned = rows.select(
         *[_clean_text(c).alias(c) for c in TEXT_COLUMNS],
         F.col("_ts").alias("transaction_timestamp"),
         *[money(decimal_text(na_to_null(c)), p).alias(c) for c, p in MONEY_COLUMNS.items()],
         integer_text(na_to_null("quantity")).try_cast("int").alias("quantity"),
-        F.col("src_file"), F.col("src_line").cast("long").alias("src_line"),
+        *kept,
     )
-    cleaned = settle(cleaned, [c for c in cleaned.columns if c not in POSITION])
+    cleaned = settle(cleaned, [c for c in cleaned.columns if c not in kept])
     cleaned = cleaned.withColumn("customer_country", F.initcap(F.col("customer_country")))
     if restore_names:
         names = lines.select(_clean_text("product_name").alias("product_name"))
         cleaned = restore_spelling(cleaned, names=names)
-    return cleaned.select(*TXN_COLUMNS, F.col("transaction_id").isNull().alias("id_missing"), *POSITION)
+    return cleaned.select(*TXN_COLUMNS, F.col("transaction_id").isNull().alias("id_missing"), *kept)
 
 
 def _clean_columns(txn: DataFrame, columns: tuple[str, ...], restore_names: bool) -> DataFrame:
