@@ -30,6 +30,28 @@ def written_plans(monkeypatch):
     return plans
 
 
+def test_loaded_lines_do_not_move_before_they_are_saved(spark, tiny_dir, monkeypatch):
+    from saleslake.plans import pipelines
+
+    plans, save = [], pipelines.saved
+    monkeypatch.setattr(pipelines, "saved", lambda frame, name: plans.append(plan_of(frame)[1]) or save(frame, name))
+    feed = jobs.table(spark, tiny_dir, "txn_feed")
+
+    class Table:
+        """A stored table without rows."""
+        rows = spark.createDataFrame([], feed.select(*TXN_COLUMNS).schema)
+
+        def read(self):
+            return self.rows
+
+        def replace(self, rows):
+            self.rows = spark.createDataFrame(rows.collect(), rows.schema)
+
+    loaded = run_load_transactions(Table(), feed.unionByName(feed))
+    assert plans and "Exchange hashpartitioning" not in plans[0]
+    assert loaded.count() == loaded.select("transaction_id").distinct().count() > 0
+
+
 def test_customers_are_cleaned_once(spark):
     seen = spark.sparkContext.accumulator(0)
 
