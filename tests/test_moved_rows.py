@@ -52,6 +52,10 @@ def test_loaded_lines_do_not_move_before_they_are_saved(spark, tiny_dir, monkeyp
     assert loaded.count() == loaded.select("transaction_id").distinct().count() > 0
 
 
+def test_cleaned_lines_move_once(spark, tiny_dir):
+    assert plan_of(jobs.clean_transactions(spark, tiny_dir))[1].count("Exchange hashpartitioning") == 1
+
+
 def test_customers_are_cleaned_once(spark):
     seen = spark.sparkContext.accumulator(0)
 
