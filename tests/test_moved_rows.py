@@ -30,6 +30,14 @@ def written_plans(monkeypatch):
     return plans
 
 
+def test_latest_versions_move_lines_once(spark, tiny_dir):
+    feed = jobs.table(spark, tiny_dir, "txn_feed")
+    got = jobs.latest_transactions(spark, tiny_dir)
+    assert plan_of(got)[1].count("Exchange hashpartitioning") == 1
+    want = latest_versions(clean_transactions_frame(feed))
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
 def test_loaded_lines_do_not_move_before_they_are_saved(spark, tiny_dir, monkeypatch):
     from saleslake.plans import pipelines
 
