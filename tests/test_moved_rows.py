@@ -30,6 +30,13 @@ def written_plans(monkeypatch):
     return plans
 
 
+def test_one_task_never_runs_the_whole_monthly_sum(spark, tiny_dir, monkeypatch):
+    root, plans = scratch_path(spark, "monthly"), written_plans(monkeypatch)
+    write_csv(jobs.table(spark, tiny_dir, "txn_feed"), f"{root}/landing/all")
+    streams.start_monthly_revenue(spark, f"{root}/landing/*", f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    assert plans and not any("Coalesce 1" in plan for plan in plans)
+
+
 def test_latest_versions_move_lines_once(spark, tiny_dir):
     feed = jobs.table(spark, tiny_dir, "txn_feed")
     got = jobs.latest_transactions(spark, tiny_dir)
