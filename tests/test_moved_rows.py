@@ -37,6 +37,18 @@ def test_one_task_never_runs_the_whole_monthly_sum(spark, tiny_dir, monkeypatch)
     assert plans and not any("Coalesce 1" in plan for plan in plans)
 
 
+def test_streamed_lines_move_once_per_batch(spark, tiny_dir, monkeypatch):
+    root, plans = scratch_path(spark, "upsert"), written_plans(monkeypatch)
+    feed = jobs.table(spark, tiny_dir, "txn_feed")
+    for delivery in ("first", "again"):
+        write_csv(feed, f"{root}/landing/{delivery}")
+        streams.start_transaction_upsert(spark, f"{root}/landing/*", f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    assert sum(plan.count("Exchange hashpartitioning") for plan in plans) == 2  # one for each delivery
+    got = streams.latest_transaction_table(spark, f"{root}/out")
+    want = latest_versions(clean_transactions_frame(feed)).select(*got.columns)
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
 def test_latest_versions_move_lines_once(spark, tiny_dir):
     feed = jobs.table(spark, tiny_dir, "txn_feed")
     got = jobs.latest_transactions(spark, tiny_dir)
