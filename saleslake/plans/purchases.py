@@ -62,15 +62,17 @@ def recommendations_frame(clean: DataFrame, n: int = 3, related: int = 20) -> Da
                     .withColumn("basket_no", F.monotonically_increasing_id()), "baskets")
     pairs, _ = pair_counts(baskets)
     closest = Window.partitionBy("product_a").orderBy(F.desc("share"), F.desc("buyers_b"), "product_b")
-    suggested = (pairs.withColumn("share", F.col("buyers_both") / F.col("buyers_a"))
-                 .withColumn("place", F.row_number().over(closest)).filter(F.col("place") <= related)
-                 .select("product_a", "product_b", "buyers_b", "share"))
+    # saved, so that Spark sees that these few rows are the ones to send out, not the baskets
+    suggested = saved(pairs.withColumn("share", F.col("buyers_both") / F.col("buyers_a"))
+                      .withColumn("place", F.row_number().over(closest)).filter(F.col("place") <= related)
+                      .select("product_a", "product_b", "buyers_b", "share"), "suggestions")
     likely = (baskets.select("basket_no", "basket", F.explode("basket").alias("product_a"))
               .join(suggested, "product_a").filter(~F.array_contains("basket", F.col("product_b")))
               .select("basket_no", "product_b", "buyers_b", (F.col("share") / F.size("basket")).alias("share"))
               .groupBy("basket_no", "product_b", "buyers_b").agg(F.round(F.sum("share"), 9).alias("score")))
     best = Window.partitionBy("basket_no").orderBy(F.desc("score"), F.desc("buyers_b"), "product_b")
     ranked = likely.withColumn("position", F.row_number().over(best)).filter(F.col("position") <= n)
-    of_basket = ranked.join(baskets, "basket_no").select("basket", "position", "product_b", "score")
-    return (owners.join(of_basket, "basket")
+    # baskets are few bytes on disk but large in memory: joined by sorting, they need no room on the driver
+    of_basket = ranked.join(baskets.hint("merge"), "basket_no").select("basket", "position", "product_b", "score")
+    return (owners.join(of_basket.hint("merge"), "basket")
             .select("customer_full_name", "position", F.col("product_b").alias("product_name"), "score"))

@@ -1,6 +1,5 @@
 """How often jobs over the transaction export read, move and gather its lines, which decides how large it can be."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from saleslake import jobs
@@ -101,4 +100,8 @@ def test_customers_are_cleaned_once(spark):
     assert seen.value <= 3 * 40  # Spark may evaluate the column for its filters too
 
 
-@pytest.mark.parametrize("customers", [30])
+def test_baskets_are_joined_by_sorting(spark):
+    rows = [(f"c{i}", f"p{p}") for i in range(30) for p in (i % 5, i % 7)]  # made-up purchases
+    frame = recommendations_frame(spark.createDataFrame(rows, "customer_full_name string, product_name string"))
+    assert plan_of(frame)[0].count("SortMergeJoin") == 2
+    assert frame.count() > 0
